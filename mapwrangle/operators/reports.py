@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapwrangle.operators.topk import (
@@ -132,3 +132,48 @@ def distinct_contributors(nodes: DataFrame, ways: DataFrame) -> DataFrame:
 def top_contributors(nodes: DataFrame, ways: DataFrame, k: int = 10) -> DataFrame:
     """The k user names with most node plus way rows; names are not merged by uid."""
     return top_counts(contributor_rows(nodes, ways, "user"), "user", k)
+
+
+def map_report(tables: dict[str, DataFrame], k: int = 10) -> DataFrame:
+    """All fifteen report answers as one long table: ``query, row, item, num``.
+
+    ``item`` is the answer's label (a tag value, a node id, a user name, or a tag as
+    ``type:key=value``) and ``num`` its count; single-number answers have no item.
+    """
+    node, node_tags, way = tables["node"], tables["node_tags"], tables["way"]
+    way_nodes, way_tags = tables["way_nodes"], tables["way_tags"]
+    busy = busiest_nodes(way_nodes, node, k)
+
+    def numbers(name: str, df: DataFrame) -> DataFrame:
+        return df.select(F.lit(name).alias("query"), F.lit(None).cast("string").alias("item"), F.col("num").cast("bigint"))
+
+    def ranked(name: str, df: DataFrame, item) -> DataFrame:
+        return df.select(F.lit(name).alias("query"), item.cast("string").alias("item"), F.col("num").cast("bigint"))
+
+    tags = busiest_node_tags(busy, node_tags).select(
+        F.lit("busiest_node_tags").alias("query"),
+        F.concat_ws("", F.col("id").cast("string"), F.lit(" "), F.col("type"), F.lit(":"), F.col("key"), F.lit("="), F.col("value")).alias("item"),
+        F.lit(None).cast("bigint").alias("num"),
+    )
+    parts = [
+        numbers("language_node_tags", language_tags(node_tags)),
+        numbers("language_way_tags", language_tags(way_tags)),
+        ranked("top_amenities", top_amenities(node_tags, k), F.col("value")),
+        ranked("top_banks", top_banks(node_tags, k), F.col("value")),
+        ranked("top_cuisines", top_cuisines(node_tags, k), F.col("value")),
+        numbers("road_count", road_count(way_tags)),
+        ranked("busiest_nodes", busy, F.col("id")),
+        tags,
+        numbers("count_nodes", count_rows(node)),
+        numbers("count_node_tags", count_rows(node_tags)),
+        numbers("count_ways", count_rows(way)),
+        numbers("count_way_nodes", count_rows(way_nodes)),
+        numbers("count_way_tags", count_rows(way_tags)),
+        numbers("distinct_contributors", distinct_contributors(node, way)),
+        ranked("top_contributors", top_contributors(node, way, k), F.col("user")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    order = Window.partitionBy("query").orderBy(F.col("num").desc_nulls_last(), F.col("item").asc_nulls_first())
+    return out.withColumn("row", F.row_number().over(order)).select("query", "row", "item", "num")
