@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mapwrangle.functions import streets
 from mapwrangle.operators import audit
 from mapwrangle.operators.shaping import shape_node_tags, shape_way_tags
+from mapwrangle.plans import sqltext as sql
 from mapwrangle.sources.raw import read_nodes, read_ways
 
 
@@ -98,3 +99,68 @@ def audit_tag_keys(spark: SparkSession, folder: str) -> DataFrame:
 def street_name_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Street values that the literal or the corrected cleaning changes, with their frequency."""
     return audit.street_name_changes(*_raw(spark, folder))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_ALL_TAGS = "(SELECT unnest(tags) AS t FROM osm_node UNION ALL SELECT unnest(tags) AS t FROM osm_way)"
+_DISTINCT_KEYS = f"keys AS (SELECT DISTINCT t.k AS k FROM {_ALL_TAGS} WHERE t.k IS NOT NULL)"
+_DISTINCT_VALUES = f"vals AS (SELECT DISTINCT {sql.trim('t.v')} AS raw FROM {_ALL_TAGS} WHERE t.v IS NOT NULL)"
+
+SPLIT_TAG_KEY_SQL = sql.with_(
+    [_DISTINCT_KEYS],
+    "SELECT k, CASE WHEN strpos(k, ':') = 0 THEN 'regular' ELSE substr(k, 1, strpos(k, ':') - 1) END AS type, "
+    "CASE WHEN strpos(k, ':') = 0 THEN k ELSE substr(k, strpos(k, ':') + 1) END AS key FROM keys",
+)
+
+SPLIT_LANGUAGE_KEY_SQL = sql.with_(
+    [_DISTINCT_KEYS], "SELECT k, {} AS type, {} AS key FROM keys".format(*sql.split_key("k"))
+)
+
+TRIM_TEXT_SQL = sql.with_(
+    [
+        "texts AS (SELECT \"user\" AS raw FROM osm_node UNION ALL SELECT \"user\" FROM osm_way "
+        f"UNION ALL SELECT t.v FROM {_ALL_TAGS})"
+    ],
+    f"SELECT DISTINCT raw, {sql.trim('raw')} AS trimmed FROM texts WHERE raw IS NOT NULL",
+)
+
+CLEAN_STREET_NAME_SQL = sql.with_(
+    [_DISTINCT_VALUES, *sql.chain("cleaned", "vals", sql.LITERAL_STEPS)],
+    "SELECT raw AS value, v AS cleaned FROM cleaned",
+)
+
+
+def _step_sql(step: str) -> str:
+    return sql.with_(
+        [_DISTINCT_VALUES, *sql.chain("stepped", "vals", sql.STREET_STEPS[step])],
+        "SELECT raw AS value, v AS result FROM stepped",
+    )
+
+
+STREET_ROAD_CASE_SQL = _step_sql("street_road_case")
+STREET_MAIN_CROSS_CASE_SQL = _step_sql("street_main_cross_case")
+STREET_EXPAND_RD_SQL = _step_sql("street_expand_rd")
+STREET_EXPAND_MN_SQL = _step_sql("street_expand_mn")
+STREET_SUFFIX_MAIN_SQL = _step_sql("street_suffix_main")
+STREET_EXPAND_CRS_SQL = _step_sql("street_expand_crs")
+STREET_SUFFIX_CROSS_SQL = _step_sql("street_suffix_cross")
+STREET_DROP_AREA_SQL = _step_sql("street_drop_area")
+
+STRIP_QUOTES_SQL = sql.with_(
+    [*sql.node_tags(), *sql.way_tags()],
+    "SELECT DISTINCT value, regexp_replace(value, '[''\"]', '', 'g') AS stripped FROM "
+    "(SELECT value FROM node_tags_t UNION ALL SELECT value FROM way_tags_t) WHERE regexp_matches(value, '[''\"]')",
+)
+
+UNDERSCORES_TO_SPACES_SQL = sql.with_(
+    [f"pairs AS (SELECT DISTINCT t.k AS k, {sql.trim('t.v')} AS value FROM {_ALL_TAGS} WHERE t.k IS NOT NULL AND t.v IS NOT NULL)"],
+    "SELECT k, value, CASE WHEN k = 'created_by' THEN value ELSE replace(value, '_', ' ') END AS result "
+    "FROM pairs WHERE contains(value, '_')",
+)
+
+AUDIT_TAG_KEYS_SQL = (
+    "SELECT regexp_matches(t.k, '^[a-z_]+:[a-z_]+') AS lower_colon, "
+    "regexp_matches(t.k, '[=+/&<>;''\"?%#$@,. \\t\\r\\n]') AS problem_chars, count(*) AS num "
+    f"FROM {_ALL_TAGS} WHERE t.k IS NOT NULL GROUP BY 1, 2"
+)

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from mapwrangle import schemas
 from mapwrangle.operators import quality, reports
 from mapwrangle.operators.shaping import shape_all, shape_node_tags
+from mapwrangle.plans import reports as report_sql
+from mapwrangle.plans import shaping as shaping_sql
+from mapwrangle.plans import sqltext as sql
 from mapwrangle.sources import catalog, csv, tables, xml
 from mapwrangle.sources.raw import read_extract_files, read_nodes, read_ways
 from mapwrangle.workspace import job_dir
@@ -189,3 +192,33 @@ def map_report(spark: SparkSession, folder: str) -> DataFrame:
 def full_run(spark: SparkSession, folder: str) -> DataFrame:
     """Raw elements to CSV, CSV into typed tables (quotes stripped), then the fifteen reports."""
     return reports.map_report(loaded_tables(spark, folder))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Jobs that write the five tables report the rows of each, which the shaped-table counts state.
+ELEMENTS_TO_TABLES_SQL = report_sql.TABLE_ROW_COUNTS_SQL
+EXTRACT_TO_CSV_SQL = report_sql.TABLE_ROW_COUNTS_SQL
+CSV_EXPORT_SQL = report_sql.TABLE_ROW_COUNTS_SQL
+LOAD_TABLES_SQL = report_sql.TABLE_ROW_COUNTS_SQL
+RELOAD_TABLES_SQL = report_sql.TABLE_ROW_COUNTS_SQL
+CSV_IMPORT_SQL = shaping_sql.SHAPE_NODE_TAGS_SQL
+
+_VALID_NODES = f"vn AS (SELECT * FROM osm_node WHERE {sql.valid_row(sql.NODE_FIELDS, False)})"
+_VALID_WAYS = f"vw AS (SELECT * FROM osm_way WHERE {sql.valid_row(sql.WAY_FIELDS, True)})"
+VALIDATED_ELEMENTS_TO_TABLES_SQL = sql.with_(
+    [_VALID_NODES, _VALID_WAYS],
+    "SELECT 'node' AS table_name, count(*) AS num FROM vn "
+    "UNION ALL SELECT 'node_tags', CAST(coalesce(sum(len(tags)), 0) AS BIGINT) FROM vn "
+    "UNION ALL SELECT 'way', count(*) FROM vw "
+    "UNION ALL SELECT 'way_nodes', CAST(coalesce(sum(len(nds)), 0) AS BIGINT) FROM vw "
+    "UNION ALL SELECT 'way_tags', CAST(coalesce(sum(len(tags)), 0) AS BIGINT) FROM vw "
+    "UNION ALL SELECT 'rejected_node', (SELECT count(*) FROM osm_node) - (SELECT count(*) FROM vn) "
+    "UNION ALL SELECT 'rejected_way', (SELECT count(*) FROM osm_way) - (SELECT count(*) FROM vw)",
+)
+
+CREATE_TABLES_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"('{name}', {pos}, '{f.name}', '{f.dataType.simpleString()}')"
+    for name, schema in schemas.TABLES.items()
+    for pos, f in enumerate(schema.fields, start=1)
+) + ") AS t(table_name, position, column_name, data_type)"

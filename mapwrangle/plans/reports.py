@@ -14,6 +14,7 @@ from mapwrangle.operators.shaping import (
     shape_ways,
 )
 from mapwrangle.operators.topk import count_rows
+from mapwrangle.plans import sqltext as sql
 from mapwrangle.sources.raw import read_nodes, read_ways
 
 
@@ -178,3 +179,91 @@ def junction_nodes(spark: SparkSession, folder: str) -> DataFrame:
 def top_junctions(spark: SparkSession, folder: str) -> DataFrame:
     """The ten existing nodes crossed by most ways, with their coordinates."""
     return network.top_junctions(_way_nodes(spark, folder), _nodes(spark, folder))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_FOOD = "('restaurant', 'cafe', 'fast_food')"
+_BUSY = (
+    "busy AS (SELECT node_id AS id, num FROM (SELECT node_id, count(*) AS num FROM way_nodes_t WHERE node_id IS NOT NULL "
+    "GROUP BY node_id ORDER BY num DESC, node_id ASC LIMIT 10) WHERE node_id IN (SELECT id FROM node_t WHERE id IS NOT NULL))"
+)
+_BUSY_CTES = [sql.shaped_nodes(), sql.shaped_way_nodes(), _BUSY]
+_CONTRIBUTORS = "contrib AS (SELECT uid, \"user\", timestamp FROM node_t UNION ALL SELECT uid, \"user\", timestamp FROM way_t)"
+_JUNCTIONS = (
+    "junctions AS (SELECT node_id, count(DISTINCT id) AS ways FROM way_nodes_t WHERE node_id IS NOT NULL AND id IS NOT NULL "
+    "GROUP BY node_id HAVING count(DISTINCT id) >= 2 AND node_id IN (SELECT id FROM node_t WHERE id IS NOT NULL))"
+)
+
+LANGUAGE_NODE_TAGS_SQL = sql.with_(sql.node_tags(), f"SELECT count(*) AS num FROM node_tags_t WHERE {sql.has('key', ':kn')}")
+LANGUAGE_WAY_TAGS_SQL = sql.with_(sql.way_tags(), f"SELECT count(*) AS num FROM way_tags_t WHERE {sql.has('key', ':kn')}")
+TOP_AMENITIES_SQL = sql.with_(sql.node_tags(), sql.top("node_tags_t", "value", sql.has("key", "amenity")))
+TOP_BANKS_SQL = sql.with_(
+    sql.node_tags(), sql.top("node_tags_t", "value", f"key IN ('name', 'operator', 'brand') AND {sql.has('value', 'bank')}")
+)
+FOOD_NODE_IDS_SQL = sql.with_(sql.node_tags(), f"SELECT DISTINCT id FROM node_tags_t WHERE value IN {_FOOD} AND id IS NOT NULL")
+TOP_CUISINES_SQL = sql.with_(
+    sql.node_tags(),
+    sql.top("node_tags_t", "value", f"key = 'cuisine' AND id IN (SELECT id FROM node_tags_t WHERE value IN {_FOOD})"),
+)
+ROAD_COUNT_SQL = sql.with_(sql.way_tags(), f"SELECT count(*) AS num FROM way_tags_t WHERE {sql.has('value', 'road')}")
+BUSIEST_NODES_SQL = sql.with_(_BUSY_CTES, "SELECT id, num FROM busy")
+BUSIEST_NODE_TAGS_SQL = sql.with_(
+    [*_BUSY_CTES, *sql.node_tags()],
+    "SELECT t.id, t.key, t.value, t.type, b.id AS node_id FROM node_tags_t t JOIN busy b ON t.id = b.id",
+)
+BUSIEST_NODE_LOCATIONS_SQL = sql.with_(
+    [*_BUSY_CTES, sql.latest_coordinates()],
+    "SELECT b.id, l.lat, l.lon, b.num FROM busy b JOIN latest_t l ON l.id = b.id",
+)
+COUNT_NODES_SQL = "SELECT count(*) AS num FROM osm_node"
+COUNT_NODE_TAGS_SQL = "SELECT CAST(coalesce(sum(len(tags)), 0) AS BIGINT) AS num FROM osm_node"
+COUNT_WAYS_SQL = "SELECT count(*) AS num FROM osm_way"
+COUNT_WAY_NODES_SQL = "SELECT CAST(coalesce(sum(len(nds)), 0) AS BIGINT) AS num FROM osm_way"
+COUNT_WAY_TAGS_SQL = "SELECT CAST(coalesce(sum(len(tags)), 0) AS BIGINT) AS num FROM osm_way"
+TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, num FROM ({q})"
+    for name, q in (
+        ("node", COUNT_NODES_SQL),
+        ("node_tags", COUNT_NODE_TAGS_SQL),
+        ("way", COUNT_WAYS_SQL),
+        ("way_nodes", COUNT_WAY_NODES_SQL),
+        ("way_tags", COUNT_WAY_TAGS_SQL),
+    )
+)
+DISTINCT_CONTRIBUTORS_SQL = sql.with_(
+    [sql.shaped_nodes(), sql.shaped_ways(), _CONTRIBUTORS], "SELECT count(DISTINCT uid) AS num FROM contrib WHERE uid IS NOT NULL"
+)
+TOP_CONTRIBUTORS_SQL = sql.with_([sql.shaped_nodes(), sql.shaped_ways(), _CONTRIBUTORS], sql.top("contrib", '"user"'))
+CONTRIBUTOR_RANKING_SQL = sql.with_(
+    [
+        sql.shaped_nodes(),
+        sql.shaped_ways(),
+        "marked AS (SELECT uid, \"user\", 1 AS is_node FROM node_t UNION ALL SELECT uid, \"user\", 0 FROM way_t)",
+        "per AS (SELECT uid, CAST(sum(is_node) AS BIGINT) AS nodes, count(*) AS total, count(DISTINCT \"user\") AS names "
+        "FROM marked WHERE uid IS NOT NULL GROUP BY uid)",
+    ],
+    "SELECT uid, nodes, total - nodes AS ways, total, names, CAST(rank() OVER (ORDER BY total DESC) AS BIGINT) AS rank FROM per",
+)
+USER_UID_CONFLICTS_SQL = sql.with_(
+    [
+        sql.shaped_nodes(),
+        sql.shaped_ways(),
+        _CONTRIBUTORS,
+        f"r AS (SELECT uid, \"user\", {sql.trim('timestamp')} AS ts FROM contrib WHERE uid IS NOT NULL AND \"user\" IS NOT NULL)",
+        "f AS (SELECT uid, \"user\" AS first_name FROM r QUALIFY row_number() OVER (PARTITION BY uid ORDER BY ts ASC, \"user\" ASC) = 1)",
+        "l AS (SELECT uid, \"user\" AS last_name FROM r QUALIFY row_number() OVER (PARTITION BY uid ORDER BY ts DESC, \"user\" ASC) = 1)",
+        "g AS (SELECT uid, count(DISTINCT \"user\") AS names, count(*) AS rows FROM r GROUP BY uid HAVING count(DISTINCT \"user\") >= 2)",
+    ],
+    "SELECT g.uid, g.names, g.rows, f.first_name, l.last_name FROM g JOIN f USING (uid) JOIN l USING (uid)",
+)
+WAY_NODE_DEGREE_SQL = sql.with_(
+    [sql.shaped_way_nodes()],
+    "SELECT node_id, count(*) AS num, count(DISTINCT id) AS ways FROM way_nodes_t WHERE node_id IS NOT NULL GROUP BY node_id",
+)
+JUNCTION_NODES_SQL = sql.with_([sql.shaped_nodes(), sql.shaped_way_nodes(), _JUNCTIONS], "SELECT node_id, ways FROM junctions")
+TOP_JUNCTIONS_SQL = sql.with_(
+    [sql.shaped_nodes(), sql.shaped_way_nodes(), _JUNCTIONS, sql.latest_coordinates()],
+    "SELECT j.node_id, j.ways, l.lat, l.lon FROM (SELECT * FROM junctions ORDER BY ways DESC, node_id ASC LIMIT 10) j "
+    "LEFT JOIN latest_t l ON l.id = j.node_id",
+)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mapwrangle.operators import shaping
+from mapwrangle.plans import sqltext as sql
 from mapwrangle.sources.raw import read_nodes, read_ways
 
 
@@ -41,3 +42,12 @@ def shape_node_tags_corrected(spark: SparkSession, folder: str) -> DataFrame:
 def shape_way_tags_corrected(spark: SparkSession, folder: str) -> DataFrame:
     """Way tag rows, corrected cleaning."""
     return shaping.shape_way_tags(read_ways(spark, folder), shaping.CORRECTED)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+SHAPE_NODES_SQL = sql.with_([sql.shaped_nodes()], "SELECT * FROM node_t")
+SHAPE_WAYS_SQL = sql.with_([sql.shaped_ways()], "SELECT * FROM way_t")
+SHAPE_NODE_TAGS_SQL = sql.with_(sql.node_tags(), "SELECT * FROM node_tags_t")
+SHAPE_WAY_TAGS_SQL = sql.with_(sql.way_tags(), "SELECT * FROM way_tags_t")
+SHAPE_WAY_NODES_SQL = sql.with_([sql.shaped_way_nodes()], "SELECT * FROM way_nodes_t")
