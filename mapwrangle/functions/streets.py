@@ -122,9 +122,11 @@ _END = f"(?!{_W})"
 
 
 def _corrected_words(c: Column) -> Column:
-    c = _replace(c, f"(?i){_START}(road|rd){_END}\\.?", "Road")
+    # Words are those of the value as given: Main and Cross first, then Road, whose absorbed dot
+    # could otherwise join two words into one.
     c = _replace(c, f"(?i){_START}main{_END}", "Main")
-    return _replace(c, f"(?i){_START}cross?{_END}", "Cross")
+    c = _replace(c, f"(?i){_START}cross?{_END}", "Cross")
+    return _replace(c, f"(?i){_START}(road|rd){_END}\\.?", "Road")
 
 
 def _corrected_ordinals(c: Column) -> Column:
