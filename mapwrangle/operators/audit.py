@@ -112,3 +112,11 @@ def audit_tag_keys(raw_nodes: DataFrame, raw_ways: DataFrame) -> DataFrame:
     tags = raw_tags(raw_nodes, raw_ways).where(F.col("k").isNotNull())
     flagged = tags.select(lower_colon.alias("lower_colon"), problem.alias("problem_chars"))
     return flagged.groupBy("lower_colon", "problem_chars").agg(F.count(F.lit(1)).alias("num"))
+
+
+def tag_key_counts(node_tags: DataFrame, way_tags: DataFrame) -> DataFrame:
+    """Tag rows per element kind, stored type and key: ``kind, type, key, num``."""
+    rows = node_tags.select(F.lit("node").alias("kind"), "type", "key").unionByName(
+        way_tags.select(F.lit("way").alias("kind"), "type", "key")
+    )
+    return rows.groupBy("kind", "type", "key").agg(F.count(F.lit(1)).alias("num"))

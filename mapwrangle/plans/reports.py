@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mapwrangle.operators import contributors, network, reports
+from mapwrangle.operators import audit, contributors, history, network, reports
 from mapwrangle.operators.shaping import (
     CORRECTED,
     shape_node_tags,
@@ -181,6 +181,21 @@ def top_junctions(spark: SparkSession, folder: str) -> DataFrame:
     return network.top_junctions(_way_nodes(spark, folder), _nodes(spark, folder))
 
 
+def tag_key_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tag rows per element kind, stored type and key."""
+    return audit.tag_key_counts(_node_tags(spark, folder), _way_tags(spark, folder))
+
+
+def latest_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """The current node snapshot: each id's highest-version row."""
+    return history.latest_versions(_nodes(spark, folder))
+
+
+def edits_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Node and way edits per calendar year."""
+    return history.edits_per_year(_nodes(spark, folder), _ways(spark, folder))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _FOOD = "('restaurant', 'cafe', 'fast_food')"
@@ -267,3 +282,22 @@ TOP_JUNCTIONS_SQL = sql.with_(
     "SELECT j.node_id, j.ways, l.lat, l.lon FROM (SELECT * FROM junctions ORDER BY ways DESC, node_id ASC LIMIT 10) j "
     "LEFT JOIN latest_t l ON l.id = j.node_id",
 )
+TAG_KEY_COUNTS_SQL = sql.with_(
+    [*sql.node_tags(), *sql.way_tags()],
+    "SELECT kind, type, key, count(*) AS num FROM (SELECT 'node' AS kind, type, key FROM node_tags_t "
+    "UNION ALL SELECT 'way', type, key FROM way_tags_t) GROUP BY kind, type, key",
+)
+LATEST_NODES_SQL = sql.with_(
+    [sql.shaped_nodes()],
+    "SELECT id, lat, lon, \"user\", uid, version, changeset, timestamp FROM node_t WHERE id IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY id ORDER BY TRY_CAST(version AS BIGINT) DESC NULLS LAST, timestamp DESC NULLS LAST) = 1",
+)
+EDITS_PER_YEAR_SQL = sql.with_(
+    [
+        sql.shaped_nodes(),
+        sql.shaped_ways(),
+        f"y AS (SELECT 'node' AS kind, {sql.trim('timestamp')} AS ts FROM node_t UNION ALL SELECT 'way', {sql.trim('timestamp')} FROM way_t)",
+    ],
+    "SELECT CAST(substr(ts, 1, 4) AS INTEGER) AS year, count(*) FILTER (WHERE kind = 'node') AS nodes, "
+    "count(*) FILTER (WHERE kind = 'way') AS ways, count(*) AS total FROM y WHERE regexp_matches(ts, '^[0-9]{4}-') GROUP BY 1",
+)

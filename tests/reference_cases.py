@@ -51,6 +51,9 @@ CASES = {
     "way_node_degree": (reports.way_node_degree, reports.WAY_NODE_DEGREE_SQL),
     "junction_nodes": (reports.junction_nodes, reports.JUNCTION_NODES_SQL),
     "top_junctions": (reports.top_junctions, reports.TOP_JUNCTIONS_SQL),
+    "tag_key_counts": (reports.tag_key_counts, reports.TAG_KEY_COUNTS_SQL),
+    "latest_nodes": (reports.latest_nodes, reports.LATEST_NODES_SQL),
+    "edits_per_year": (reports.edits_per_year, reports.EDITS_PER_YEAR_SQL),
     "elements_to_tables": (jobs.elements_to_tables, jobs.ELEMENTS_TO_TABLES_SQL),
     "extract_to_csv": (jobs.extract_to_csv, jobs.EXTRACT_TO_CSV_SQL),
     "csv_export": (jobs.csv_export, jobs.CSV_EXPORT_SQL),
