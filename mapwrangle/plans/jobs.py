@@ -69,9 +69,10 @@ def validated_elements_to_tables_at(raw_nodes: DataFrame, raw_ways: DataFrame, f
 
 
 def _written_counts(spark: SparkSession, folder: str, extra: dict[str, int] | None = None) -> DataFrame:
-    counts = {name: df.count() for name, df in tables.read_tables(spark, folder).items()}
-    counts.update(extra or {})
-    return tables.counts_frame(spark, counts)
+    written = tables.row_counts(spark, tables.read_tables(spark, folder))
+    if not extra:
+        return written
+    return written.unionByName(tables.counts_frame(spark, extra))
 
 
 def _fresh_database(spark: SparkSession, job: str) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mapwrangle import schemas
+from mapwrangle.sources.tables import run_concurrently
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -41,9 +42,11 @@ def write_csv(df: DataFrame, path: str, schema: T.StructType) -> None:
 
 
 def export_tables(tables: dict[str, DataFrame], folder: str) -> None:
-    """Write each of the five tables to ``<folder>/<name>``."""
-    for name, df in tables.items():
-        write_csv(df, f"{folder.rstrip('/')}/{name}", schemas.TABLES[name])
+    """Write each of the five tables to ``<folder>/<name>``, the writes running concurrently."""
+    def writer(name: str, df: DataFrame):
+        return lambda: write_csv(df, f"{folder.rstrip('/')}/{name}", schemas.TABLES[name])
+
+    run_concurrently(writer(n, df) for n, df in tables.items())
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
