@@ -89,27 +89,27 @@ def _catalog_counts(spark: SparkSession, database: str) -> DataFrame:
 
 def elements_to_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The main batch job: raw nodes and ways to the five stored tables; rows written per table."""
-    out = job_dir(spark, "elements_to_tables")
+    out = job_dir(spark, "elements_to_tables", folder)
     elements_to_tables_at(read_nodes(spark, folder), read_ways(spark, folder), out)
     return _written_counts(spark, out)
 
 
 def xml_extract_to_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Raw XML extract files to the five stored tables, malformed files set aside and counted."""
-    out = job_dir(spark, "xml_extract_to_tables")
+    out = job_dir(spark, "xml_extract_to_tables", folder)
     bad = xml_extract_to_tables_at(read_extract_files(spark, folder), out)
     return _written_counts(spark, out, {"malformed_files": bad})
 
 
 def validated_elements_to_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The main job with validation on: valid elements stored, invalid ones quarantined."""
-    out = job_dir(spark, "validated_elements_to_tables")
+    out = job_dir(spark, "validated_elements_to_tables", folder)
     rejected = validated_elements_to_tables_at(read_nodes(spark, folder), read_ways(spark, folder), out)
     return _written_counts(spark, out, rejected)
 
 
 def _export(spark: SparkSession, folder: str, job: str) -> tuple[str, dict[str, DataFrame]]:
-    out = f"{job_dir(spark, job)}/csv"
+    out = f"{job_dir(spark, job, folder)}/csv"
     shaped = shape_all(read_nodes(spark, folder), read_ways(spark, folder))
     csv.export_tables(shaped, out)
     return out, shaped
@@ -129,7 +129,7 @@ def extract_to_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_import(spark: SparkSession, folder: str) -> DataFrame:
     """The node tag table exported to CSV and read back by its header into typed rows."""
-    out = f"{job_dir(spark, 'csv_import')}/csv"
+    out = f"{job_dir(spark, 'csv_import', folder)}/csv"
     csv.write_csv(shape_node_tags(read_nodes(spark, folder)), f"{out}/node_tags", schemas.TAG_ROW)
     return csv.read_csv(spark, f"{out}/node_tags", schemas.TAG_ROW)
 
@@ -163,7 +163,7 @@ def reload_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_extract_load(spark: SparkSession, folder: str) -> DataFrame:
     """Tables written from the raw element tables, then the XML extract files appended to them."""
-    out = job_dir(spark, "append_extract_load")
+    out = job_dir(spark, "append_extract_load", folder)
     elements_to_tables_at(read_nodes(spark, folder), read_ways(spark, folder), out)
     xml_extract_to_tables_at(read_extract_files(spark, folder), out, mode="append")
     return _written_counts(spark, out)
@@ -171,7 +171,7 @@ def append_extract_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Write the five tables from the raw elements and return them as read back from storage."""
-    out = job_dir(spark, "stored_tables")
+    out = job_dir(spark, "stored_tables", folder)
     elements_to_tables_at(read_nodes(spark, folder), read_ways(spark, folder), out)
     return tables.read_tables(spark, out)
 

@@ -7,6 +7,7 @@ local session without it gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,10 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """Folder for one job's outputs inside the shared folder."""
-    return f"{shared_dir(spark)}/mapwrangle/{job}"
+def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """Folder for one job's outputs inside the shared folder; jobs over different source folders
+    (and their streaming checkpoints) never share one."""
+    base = f"{shared_dir(spark)}/mapwrangle/{job}"
+    if source is None:
+        return base
+    return f"{base}/{hashlib.sha1(source.rstrip('/').encode('utf-8')).hexdigest()[:12]}"
