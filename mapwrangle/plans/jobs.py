@@ -16,7 +16,7 @@ from mapwrangle.operators.shaping import shape_all, shape_node_tags
 from mapwrangle.plans import reports as report_sql
 from mapwrangle.plans import shaping as shaping_sql
 from mapwrangle.plans import sqltext as sql
-from mapwrangle.sources import catalog, csv, tables, xml
+from mapwrangle.sources import catalog, csv, osmfiles, tables, xml
 from mapwrangle.sources.raw import read_extract_files, read_nodes, read_ways
 from mapwrangle.workspace import job_dir
 
@@ -49,6 +49,17 @@ def xml_extract_to_tables_at(files: DataFrame, folder: str, mode: str = "overwri
     return files.sparkSession.read.parquet(f"{folder}/malformed_files").count()
 
 
+def osm_file_to_tables_at(spark: SparkSession, path: str, folder: str, split_bytes: int = osmfiles.SPLIT_BYTES) -> None:
+    """One large ``.osm`` file to the five tables: byte ranges are cut into elements in parallel,
+    the element texts are staged once, then parsed and shaped (relations skipped)."""
+    staging = f"{folder}/_staging_elements"
+    osmfiles.read_large_extract(spark, path, ("node", "way"), split_bytes).write.mode("overwrite").parquet(staging)
+    elements = spark.read.parquet(staging)
+    nodes = osmfiles.parse_elements(elements, "node").drop("offset")
+    ways = osmfiles.parse_elements(elements, "way").drop("offset")
+    elements_to_tables_at(nodes, ways, folder)
+
+
 def validated_elements_to_tables_at(raw_nodes: DataFrame, raw_ways: DataFrame, folder: str) -> dict[str, int]:
     """Write the five tables from valid elements only; each invalid element row goes whole, with its
     violations, to ``rejected_node`` or ``rejected_way``. Validation is a per-row expression, so
