@@ -89,44 +89,25 @@ def all_errors(is_way: bool) -> Column:
     return F.filter(F.concat(*parts), lambda e: e["error"].isNotNull())
 
 
-def _element_violations(raw: DataFrame, kind: str, fields: tuple[str, ...]) -> DataFrame:
-    errs = raw.select(F.col("id"), F.explode(element_errors(fields)).alias("e"))
-    return errs.select(F.lit(kind).alias("table_name"), "id", F.col("e.field"), F.col("e.error"))
-
-
-def _tag_violations(raw: DataFrame, table: str) -> DataFrame:
-    tags = raw.select("id", F.explode("tags").alias("t"))
-    checks = F.array(
-        F.struct(F.lit("key").alias("field"), F.when(F.col("t.k").isNull(), F.lit("required")).alias("error")),
-        F.struct(F.lit("value").alias("field"), F.when(F.col("t.v").isNull(), F.lit("required")).alias("error")),
-    )
-    errs = tags.select("id", F.explode(F.filter(checks, lambda x: x["error"].isNotNull())).alias("e"))
-    return errs.select(F.lit(table).alias("table_name"), "id", F.col("e.field"), F.col("e.error"))
-
-
-def _reference_violations(raw_ways: DataFrame) -> DataFrame:
-    refs = raw_ways.select("id", F.explode("nds").alias("ref"))
-    return refs.select(
-        F.lit("way_nodes").alias("table_name"), "id", F.lit("node_id").alias("field"), _reference_error(F.col("ref")).alias("error")
-    ).where(F.col("error").isNotNull())
+def _violations(raw: DataFrame, is_way: bool) -> DataFrame:
+    """One pass over a raw element table: every violation of each row, its tags and references."""
+    errs = raw.select("id", F.explode(all_errors(is_way)).alias("e"))
+    return errs.select(F.col("e.table_name"), "id", F.col("e.field"), F.col("e.error"))
 
 
 def node_violations(raw_nodes: DataFrame) -> DataFrame:
     """Violations of node rows and their tags: ``table_name, id, field, error``."""
-    return _element_violations(raw_nodes, "node", NODE_FIELDS).unionByName(_tag_violations(raw_nodes, "node_tags"))
+    return _violations(raw_nodes, is_way=False)
 
 
 def way_violations(raw_ways: DataFrame) -> DataFrame:
     """Violations of way rows, their tags and their references."""
-    return (
-        _element_violations(raw_ways, "way", WAY_FIELDS)
-        .unionByName(_tag_violations(raw_ways, "way_tags"))
-        .unionByName(_reference_violations(raw_ways))
-    )
+    return _violations(raw_ways, is_way=True)
 
 
 def validate_schema(raw_nodes: DataFrame, raw_ways: DataFrame) -> DataFrame:
-    """Every schema violation of node and way elements, their tags and references."""
+    """Every schema violation of node and way elements, their tags and references; each raw table is
+    read once."""
     return node_violations(raw_nodes).unionByName(way_violations(raw_ways))
 
 

@@ -48,3 +48,9 @@ def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), "table_name string, num bigint").select(
         "table_name", F.col("num").cast("bigint")
     )
+
+
+def register_views(tables: dict[str, DataFrame], prefix: str = "") -> None:
+    """Register each table as a temporary view (``<prefix><name>``) for ad hoc ``spark.sql``."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(f"{prefix}{name}")

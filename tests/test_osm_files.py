@@ -8,7 +8,9 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from mapwrangle.sources import osmfiles, xml
+from mapwrangle.operators.shaping import shape_all
+from mapwrangle.plans import jobs
+from mapwrangle.sources import osmfiles, tables, xml
 from mapwrangle.sources.raw import read_extract_files
 from tests.conftest import data_dir
 
@@ -78,10 +80,6 @@ def test_cut_off_large_file_fails(spark, extract_folder):
 
 
 def test_large_file_to_tables(spark, extract_folder):
-    from mapwrangle.plans import jobs
-    from mapwrangle.sources import tables
-    from mapwrangle.operators.shaping import shape_all
-
     out = tempfile.mkdtemp(prefix="mapwrangle-large-")
     jobs.osm_file_to_tables_at(spark, f"{extract_folder}/large.osm", out, split_bytes=4096)
     parsed = xml.parse_documents(read_extract_files(spark, data_dir("sf0.01")))
