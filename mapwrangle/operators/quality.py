@@ -153,7 +153,8 @@ FOREIGN_KEYS = (
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Child values with no parent row: ``ref, id, num`` (child rows holding the value).
 
-    Child values are counted per id before the anti-join, so the shuffle carries one row per id.
+    Child values are counted per id and parent ids deduplicated before the anti-join, so both sides
+    of its shuffle carry one row per id, however often an id repeats.
     """
     out = None
     for ref, child, column, parent in FOREIGN_KEYS:
@@ -161,7 +162,8 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
             tables[child].where(F.col(column).isNotNull())
             .groupBy(F.col(column).alias("id")).agg(F.count(F.lit(1)).alias("num"))
         )
-        orphans = counts.join(tables[parent].select("id"), "id", "left_anti")
+        parents = tables[parent].where(F.col("id").isNotNull()).select("id").distinct()
+        orphans = counts.join(parents, "id", "left_anti")
         part = orphans.select(F.lit(ref).alias("ref"), "id", "num")
         out = part if out is None else out.unionByName(part)
     return out

@@ -137,8 +137,9 @@ def top_contributors(nodes: DataFrame, ways: DataFrame, k: int = 10) -> DataFram
 def map_report(tables: dict[str, DataFrame], k: int = 10) -> DataFrame:
     """All fifteen report answers as one long table: ``query, row, item, num``.
 
-    ``item`` is the answer's label (a tag value, a node id, a user name, or a tag as
-    ``type:key=value``) and ``num`` its count; single-number answers have no item.
+    ``item`` is the answer's label (a tag value, a node id, a user name, or a busy node's tag as
+    ``id type:key=value``) and ``num`` its count (for tags, how many tag rows carry it);
+    single-number answers have no item.
     """
     node, node_tags, way = tables["node"], tables["node_tags"], tables["way"]
     way_nodes, way_tags = tables["way_nodes"], tables["way_tags"]
@@ -150,10 +151,12 @@ def map_report(tables: dict[str, DataFrame], k: int = 10) -> DataFrame:
     def ranked(name: str, df: DataFrame, item) -> DataFrame:
         return df.select(F.lit(name).alias("query"), item.cast("string").alias("item"), F.col("num").cast("bigint"))
 
-    tags = busiest_node_tags(busy, node_tags).select(
-        F.lit("busiest_node_tags").alias("query"),
-        F.concat_ws("", F.col("id").cast("string"), F.lit(" "), F.col("type"), F.lit(":"), F.col("key"), F.lit("="), F.col("value")).alias("item"),
-        F.lit(None).cast("bigint").alias("num"),
+    # Tags of the busy nodes, counted per distinct tag: copies of a busy element collapse here, so
+    # the per-answer numbering below never meets more rows than distinct tags of k nodes.
+    tag_label = F.concat_ws("", F.col("id").cast("string"), F.lit(" "), F.col("type"), F.lit(":"), F.col("key"), F.lit("="), F.col("value"))
+    tags = (
+        busiest_node_tags(busy, node_tags).groupBy(tag_label.alias("item")).agg(F.count(F.lit(1)).alias("num"))
+        .select(F.lit("busiest_node_tags").alias("query"), "item", "num")
     )
     parts = [
         numbers("language_node_tags", language_tags(node_tags)),
