@@ -36,14 +36,30 @@ def _reference_error(ref: Column) -> Column:
     return F.when(ref.isNull(), F.lit("required")).when(~is_integer_text(trim_text(ref)), F.lit("integer"))
 
 
+def _field_checks(fields: tuple[str, ...]) -> Column:
+    """Array of ``struct(field, error)``, one per attribute, error null when the attribute passes."""
+    return F.array(*[F.struct(F.lit(f).alias("field"), _field_error(F.col(f), f).alias("error")) for f in fields])
+
+
 def element_errors(fields: tuple[str, ...]) -> Column:
     """Array of ``struct(field, error)`` for the element's own attributes; empty when valid."""
-    checks = F.array(*[F.struct(F.lit(f).alias("field"), _field_error(F.col(f), f).alias("error")) for f in fields])
-    return F.filter(checks, lambda x: x["error"].isNotNull())
+    return F.filter(_field_checks(fields), lambda x: x["error"].isNotNull())
+
+
+def _fields_valid(fields: tuple[str, ...]) -> Column:
+    ok = F.lit(True)
+    for f in fields:
+        ok = ok & _field_error(F.col(f), f).isNull()
+    return ok
+
+
+def _no_nulls(values: Column) -> Column:
+    return F.coalesce(F.size(F.array_compact(values)) == F.size(values), F.lit(True))
 
 
 def _tags_valid(tags: Column) -> Column:
-    return F.coalesce(F.forall(tags, lambda t: t["k"].isNotNull() & t["v"].isNotNull()), F.lit(True))
+    # Field arrays of the tag structs, so no lambda runs per row.
+    return _no_nulls(tags["k"]) & _no_nulls(tags["v"])
 
 
 def _refs_valid(nds: Column) -> Column:
@@ -52,12 +68,12 @@ def _refs_valid(nds: Column) -> Column:
 
 def is_valid_node(kind_fields: tuple[str, ...] = NODE_FIELDS) -> Column:
     """True when a raw node row and all its tags pass the schema."""
-    return (F.size(element_errors(kind_fields)) == 0) & _tags_valid(F.col("tags"))
+    return _fields_valid(kind_fields) & _tags_valid(F.col("tags"))
 
 
 def is_valid_way() -> Column:
     """True when a raw way row, its tags and its references pass the schema."""
-    return (F.size(element_errors(WAY_FIELDS)) == 0) & _tags_valid(F.col("tags")) & _refs_valid(F.col("nds"))
+    return _fields_valid(WAY_FIELDS) & _tags_valid(F.col("tags")) & _refs_valid(F.col("nds"))
 
 
 def all_errors(is_way: bool) -> Column:
@@ -89,25 +105,49 @@ def all_errors(is_way: bool) -> Column:
     return F.filter(F.concat(*parts), lambda e: e["error"].isNotNull())
 
 
-def _violations(raw: DataFrame, is_way: bool) -> DataFrame:
-    """One pass over a raw element table: every violation of each row, its tags and references."""
-    errs = raw.select("id", F.explode(all_errors(is_way)).alias("e"))
-    return errs.select(F.col("e.table_name"), "id", F.col("e.field"), F.col("e.error"))
+def _element_violations(raw: DataFrame, kind: str, fields: tuple[str, ...]) -> DataFrame:
+    errs = raw.select(F.col("id"), F.explode(_field_checks(fields)).alias("e")).where(F.col("e.error").isNotNull())
+    return errs.select(F.lit(kind).alias("table_name"), "id", F.col("e.field"), F.col("e.error"))
+
+
+def _tag_violations(raw: DataFrame, table: str) -> DataFrame:
+    tags = raw.select("id", F.explode("tags").alias("t"))
+    checks = F.array(
+        F.struct(F.lit("key").alias("field"), F.when(F.col("t.k").isNull(), F.lit("required")).alias("error")),
+        F.struct(F.lit("value").alias("field"), F.when(F.col("t.v").isNull(), F.lit("required")).alias("error")),
+    )
+    errs = tags.select("id", F.explode(checks).alias("e")).where(F.col("e.error").isNotNull())
+    return errs.select(F.lit(table).alias("table_name"), "id", F.col("e.field"), F.col("e.error"))
+
+
+def _reference_violations(raw_ways: DataFrame) -> DataFrame:
+    refs = raw_ways.select("id", F.explode("nds").alias("ref"))
+    return refs.select(
+        F.lit("way_nodes").alias("table_name"), "id", F.lit("node_id").alias("field"), _reference_error(F.col("ref")).alias("error")
+    ).where(F.col("error").isNotNull())
 
 
 def node_violations(raw_nodes: DataFrame) -> DataFrame:
     """Violations of node rows and their tags: ``table_name, id, field, error``."""
-    return _violations(raw_nodes, is_way=False)
+    return _element_violations(raw_nodes, "node", NODE_FIELDS).unionByName(_tag_violations(raw_nodes, "node_tags"))
 
 
 def way_violations(raw_ways: DataFrame) -> DataFrame:
     """Violations of way rows, their tags and their references."""
-    return _violations(raw_ways, is_way=True)
+    return (
+        _element_violations(raw_ways, "way", WAY_FIELDS)
+        .unionByName(_tag_violations(raw_ways, "way_tags"))
+        .unionByName(_reference_violations(raw_ways))
+    )
 
 
 def validate_schema(raw_nodes: DataFrame, raw_ways: DataFrame) -> DataFrame:
-    """Every schema violation of node and way elements, their tags and references; each raw table is
-    read once."""
+    """Every schema violation of node and way elements, their tags and references.
+
+    Attributes, tags and references are checked in separate projections: each reads its own Parquet
+    columns (plus ``id``), so together they read each table about once, and none of them needs a
+    higher-order function, which would run outside generated code.
+    """
     return node_violations(raw_nodes).unionByName(way_violations(raw_ways))
 
 
