@@ -23,25 +23,33 @@ from mapwrangle.workspace import job_dir
 
 # ---------------------------------------------------------------- building blocks
 
-def elements_to_tables_at(raw_nodes: DataFrame, raw_ways: DataFrame, folder: str, mode: str = "overwrite") -> None:
-    """Shape raw nodes and ways (literal profile, repeats kept) and write the five tables."""
+def elements_to_tables_at(raw_nodes: DataFrame, raw_ways: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+    """Shape raw nodes and ways (literal profile, repeats kept) and write the five tables; ``mode``
+    as in :func:`mapwrangle.sources.tables.write_tables`."""
     tables.write_tables(shape_all(raw_nodes, raw_ways), folder, mode)
 
 
+def _staging(folder: str) -> str:
+    """A staging folder of this run's own, so that no earlier output is ever replaced."""
+    return f"{folder.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+
+
 def stage_extract_files(files: DataFrame, folder: str) -> DataFrame:
-    """Parse every extract file once and keep the parsed elements as a Parquet staging table, so the
-    five tables are shaped from it without parsing any document again."""
+    """Parse every extract file once and keep the parsed elements as a Parquet staging table in a
+    new folder under ``folder``, so the five tables are shaped from it without parsing any document
+    again and without the lineage back to the raw documents."""
     spark = files.sparkSession
-    xml.parse_documents(files, ("node", "way")).write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+    staging = _staging(folder)
+    xml.parse_documents(files, ("node", "way")).write.parquet(staging)
+    return spark.read.parquet(staging)
 
 
-def xml_extract_to_tables_at(files: DataFrame, folder: str, mode: str = "overwrite") -> int:
+def xml_extract_to_tables_at(files: DataFrame, folder: str, mode: str = "errorifexists") -> int:
     """Shape the node and way elements of extract files into the five tables (relations skipped).
 
     Malformed files are listed in ``<folder>/malformed_files``; returns how many there are.
     """
-    parsed = stage_extract_files(files, f"{folder}/_staging")
+    parsed = stage_extract_files(files, folder)
     nodes = xml.scan_nodes(parsed).drop("file_id")
     ways = xml.scan_ways(parsed).drop("file_id")
     elements_to_tables_at(nodes, ways, folder, mode)
@@ -49,24 +57,28 @@ def xml_extract_to_tables_at(files: DataFrame, folder: str, mode: str = "overwri
     return files.sparkSession.read.parquet(f"{folder}/malformed_files").count()
 
 
-def osm_file_to_tables_at(spark: SparkSession, path: str, folder: str, split_bytes: int = osmfiles.SPLIT_BYTES) -> None:
+def osm_file_to_tables_at(
+    spark: SparkSession, path: str, folder: str, split_bytes: int = osmfiles.SPLIT_BYTES, mode: str = "errorifexists"
+) -> None:
     """One large ``.osm`` file to the five tables: byte ranges are cut into elements in parallel,
     the element texts are staged once, then parsed and shaped (relations skipped)."""
-    staging = f"{folder}/_staging_elements"
-    osmfiles.read_large_extract(spark, path, ("node", "way"), split_bytes).write.mode("overwrite").parquet(staging)
+    staging = _staging(folder)
+    osmfiles.read_large_extract(spark, path, ("node", "way"), split_bytes).write.parquet(staging)
     elements = spark.read.parquet(staging)
     nodes = osmfiles.parse_elements(elements, "node").drop("offset")
     ways = osmfiles.parse_elements(elements, "way").drop("offset")
-    elements_to_tables_at(nodes, ways, folder)
+    elements_to_tables_at(nodes, ways, folder, mode)
 
 
-def validated_elements_to_tables_at(raw_nodes: DataFrame, raw_ways: DataFrame, folder: str) -> dict[str, int]:
+def validated_elements_to_tables_at(
+    raw_nodes: DataFrame, raw_ways: DataFrame, folder: str, mode: str = "errorifexists"
+) -> dict[str, int]:
     """Write the five tables from valid elements only; each invalid element row goes whole, with its
     violations, to ``rejected_node`` or ``rejected_way``. Validation is a per-row expression, so
     splitting valid from invalid rows costs no shuffle."""
     good_nodes = raw_nodes.where(quality.is_valid_node())
     good_ways = raw_ways.where(quality.is_valid_way())
-    elements_to_tables_at(good_nodes, good_ways, folder)
+    elements_to_tables_at(good_nodes, good_ways, folder, mode)
     spark = raw_nodes.sparkSession
     counts = {}
     for name, raw, valid, is_way in (
@@ -74,7 +86,7 @@ def validated_elements_to_tables_at(raw_nodes: DataFrame, raw_ways: DataFrame, f
         ("rejected_way", raw_ways, quality.is_valid_way(), True),
     ):
         rejected = raw.where(~valid).withColumn("violations", quality.all_errors(is_way))
-        rejected.write.mode("overwrite").parquet(f"{folder}/{name}")
+        rejected.write.mode(mode).parquet(f"{folder}/{name}")
         counts[name] = spark.read.parquet(f"{folder}/{name}").count()
     return counts
 
@@ -98,31 +110,35 @@ def _catalog_counts(spark: SparkSession, database: str) -> DataFrame:
 
 # ---------------------------------------------------------------- registered jobs
 
+# The registered jobs write inside this application's own checkpoint subfolder (see
+# mapwrangle.workspace), so replacing there only ever replaces this run's earlier output.
+REPLACE = "overwrite"
+
 def elements_to_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The main batch job: raw nodes and ways to the five stored tables; rows written per table."""
     out = job_dir(spark, "elements_to_tables", folder)
-    elements_to_tables_at(read_nodes(spark, folder), read_ways(spark, folder), out)
+    elements_to_tables_at(read_nodes(spark, folder), read_ways(spark, folder), out, REPLACE)
     return _written_counts(spark, out)
 
 
 def xml_extract_to_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Raw XML extract files to the five stored tables, malformed files set aside and counted."""
     out = job_dir(spark, "xml_extract_to_tables", folder)
-    bad = xml_extract_to_tables_at(read_extract_files(spark, folder), out)
+    bad = xml_extract_to_tables_at(read_extract_files(spark, folder), out, REPLACE)
     return _written_counts(spark, out, {"malformed_files": bad})
 
 
 def validated_elements_to_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The main job with validation on: valid elements stored, invalid ones quarantined."""
     out = job_dir(spark, "validated_elements_to_tables", folder)
-    rejected = validated_elements_to_tables_at(read_nodes(spark, folder), read_ways(spark, folder), out)
+    rejected = validated_elements_to_tables_at(read_nodes(spark, folder), read_ways(spark, folder), out, REPLACE)
     return _written_counts(spark, out, rejected)
 
 
 def _export(spark: SparkSession, folder: str, job: str) -> tuple[str, dict[str, DataFrame]]:
     out = f"{job_dir(spark, job, folder)}/csv"
     shaped = shape_all(read_nodes(spark, folder), read_ways(spark, folder))
-    csv.export_tables(shaped, out)
+    csv.export_tables(shaped, out, REPLACE)
     return out, shaped
 
 
@@ -141,7 +157,7 @@ def extract_to_csv(spark: SparkSession, folder: str) -> DataFrame:
 def csv_import(spark: SparkSession, folder: str) -> DataFrame:
     """The node tag table exported to CSV and read back by its header into typed rows."""
     out = f"{job_dir(spark, 'csv_import', folder)}/csv"
-    csv.write_csv(shape_node_tags(read_nodes(spark, folder)), f"{out}/node_tags", schemas.TAG_ROW)
+    csv.write_csv(shape_node_tags(read_nodes(spark, folder)), f"{out}/node_tags", schemas.TAG_ROW, REPLACE)
     return csv.read_csv(spark, f"{out}/node_tags", schemas.TAG_ROW)
 
 
@@ -150,7 +166,7 @@ def create_tables(spark: SparkSession, folder: str) -> DataFrame:
     keeps them. Returns the columns of the five tables."""
     database = _fresh_database(spark, "create_tables")
     for name, df in shape_all(read_nodes(spark, folder), read_ways(spark, folder)).items():
-        df.write.mode("overwrite").saveAsTable(f"`{database}`.`{name}`")
+        df.write.saveAsTable(f"`{database}`.`{name}`")
     catalog.create_tables(spark, database)
     return catalog.table_columns(spark, database)
 
@@ -175,7 +191,7 @@ def reload_tables(spark: SparkSession, folder: str) -> DataFrame:
 def append_extract_load(spark: SparkSession, folder: str) -> DataFrame:
     """Tables written from the raw element tables, then the XML extract files appended to them."""
     out = job_dir(spark, "append_extract_load", folder)
-    elements_to_tables_at(read_nodes(spark, folder), read_ways(spark, folder), out)
+    elements_to_tables_at(read_nodes(spark, folder), read_ways(spark, folder), out, REPLACE)
     xml_extract_to_tables_at(read_extract_files(spark, folder), out, mode="append")
     return _written_counts(spark, out)
 
@@ -183,7 +199,7 @@ def append_extract_load(spark: SparkSession, folder: str) -> DataFrame:
 def stored_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Write the five tables from the raw elements and return them as read back from storage."""
     out = job_dir(spark, "stored_tables", folder)
-    elements_to_tables_at(read_nodes(spark, folder), read_ways(spark, folder), out)
+    elements_to_tables_at(read_nodes(spark, folder), read_ways(spark, folder), out, REPLACE)
     return tables.read_tables(spark, out)
 
 

@@ -23,5 +23,5 @@ def streaming_contributor_counts(spark: SparkSession, folder: str) -> DataFrame:
     out = job_dir(spark, "streaming_contributor_counts", folder)
     files = ingest.read_landing_files(spark, folder, LANDING_PATTERN)
     ingest.start_contributor_counts(files, f"{out}/counts", f"{out}/checkpoint").awaitTermination()
-    return spark.read.schema("uid bigint, nodes bigint, ways bigint, total bigint").parquet(f"{out}/counts")
+    return ingest.read_contributor_counts(spark, f"{out}/counts")
 

@@ -36,15 +36,16 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, schema: T.StructType) -> None:
-    """Write one table as CSV with a header, in the table's column order, replacing older output."""
-    df.select(*[f.name for f in schema.fields]).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, schema: T.StructType, mode: str = "errorifexists") -> None:
+    """Write one table as CSV with a header, in the table's column order; ``mode="overwrite"``
+    replaces older output."""
+    df.select(*[f.name for f in schema.fields]).write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
-def export_tables(tables: dict[str, DataFrame], folder: str) -> None:
+def export_tables(tables: dict[str, DataFrame], folder: str, mode: str = "errorifexists") -> None:
     """Write each of the five tables to ``<folder>/<name>``, the writes running concurrently."""
     def writer(name: str, df: DataFrame):
-        return lambda: write_csv(df, f"{folder.rstrip('/')}/{name}", schemas.TABLES[name])
+        return lambda: write_csv(df, f"{folder.rstrip('/')}/{name}", schemas.TABLES[name], mode)
 
     run_concurrently(writer(n, df) for n, df in tables.items())
 

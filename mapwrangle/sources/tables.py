@@ -19,9 +19,10 @@ def run_concurrently(actions: Iterable[Callable[[], None]], threads: int = 5) ->
             future.result()
 
 
-def write_tables(tables: dict[str, DataFrame], folder: str, mode: str = "overwrite") -> None:
-    """Write each table to ``<folder>/<name>``; ``overwrite`` replaces earlier content, ``append``
-    adds to it. The writes are independent jobs and run concurrently."""
+def write_tables(tables: dict[str, DataFrame], folder: str, mode: str = "errorifexists") -> None:
+    """Write each table to ``<folder>/<name>``. By default an existing table is an error; pass
+    ``overwrite`` to replace earlier content or ``append`` to add to it. The writes are independent
+    jobs and run concurrently."""
     def writer(name: str, df: DataFrame) -> Callable[[], None]:
         cols = [f.name for f in schemas.TABLES[name].fields]
         return lambda: df.select(*cols).write.mode(mode).parquet(f"{folder.rstrip('/')}/{name}")

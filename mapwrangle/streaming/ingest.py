@@ -99,12 +99,22 @@ def contributor_counts(files: DataFrame) -> DataFrame:
 
 
 def start_contributor_counts(files: DataFrame, target: str, checkpoint: str, available_now: bool = True):
-    """Keep ``target`` equal to the running per-uid counts. Complete output rewrites the whole result
-    each batch from the checkpointed state, so a replayed batch cannot count twice."""
+    """Keep the running per-uid counts under ``target``. Each micro-batch writes the complete result,
+    taken from the checkpointed state, into its own ``ingest_batch=<id>`` folder; a replayed batch
+    replaces only its own folder, so nothing is counted twice. :func:`read_contributor_counts` reads
+    the newest complete result."""
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(target)
+        df.write.mode("overwrite").parquet(f"{target}/{BATCH_COLUMN}={batch_id}")
 
     writer = contributor_counts(files).writeStream.outputMode("complete").foreachBatch(write)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
+
+
+def read_contributor_counts(spark: SparkSession, target: str) -> DataFrame:
+    """The newest complete per-uid counts written by :func:`start_contributor_counts`."""
+    schema = "uid bigint, nodes bigint, ways bigint, total bigint"
+    batches = spark.read.option("basePath", target).schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(f"{target}/{BATCH_COLUMN}=*")
+    newest = batches.agg(F.max(BATCH_COLUMN).alias("newest"))
+    return batches.join(F.broadcast(newest), batches[BATCH_COLUMN] == newest["newest"]).select("uid", "nodes", "ways", "total")

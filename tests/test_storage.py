@@ -42,7 +42,9 @@ def test_csv_round_trip_is_lossless(spark, shaped, scratch):
 
 def test_csv_header_and_replacement(spark, shaped, scratch):
     csv.export_tables(shaped, scratch)
-    csv.export_tables({"way_nodes": shaped["way_nodes"].limit(3)}, scratch)
+    with pytest.raises(Exception, match="already exists"):
+        csv.export_tables({"way_nodes": shaped["way_nodes"]}, scratch)
+    csv.export_tables({"way_nodes": shaped["way_nodes"].limit(3)}, scratch, mode="overwrite")
     parts = [p for p in os.listdir(f"{scratch}/way_nodes") if p.startswith("part-")]
     lines = "".join(open(f"{scratch}/way_nodes/{p}", encoding="utf-8").read() for p in parts).splitlines()
     assert lines[0] == "id,node_id,position"
@@ -88,7 +90,9 @@ def test_create_tables_keeps_existing_rows(spark, shaped, scratch):
 
 def test_written_tables_replace_and_append(spark, shaped, scratch):
     tables.write_tables(shaped, scratch)
-    tables.write_tables(shaped, scratch)
+    with pytest.raises(Exception, match="already exists"):
+        tables.write_tables({"way": shaped["way"]}, scratch)
+    tables.write_tables(shaped, scratch, mode="overwrite")
     assert tables.read_tables(spark, scratch)["way_tags"].count() == shaped["way_tags"].count()
     tables.write_tables({"way": shaped["way"]}, scratch, mode="append")
     assert tables.read_tables(spark, scratch, ["way"])["way"].count() == 2 * shaped["way"].count()

@@ -74,7 +74,7 @@ def test_contributor_counts_survive_a_restart(spark, landing):
     _land(f"{root}/landing", files[half:], "part-1.parquet")
     stream = ingest.read_landing_files(spark, f"{root}/landing")
     ingest.start_contributor_counts(stream, f"{root}/counts", f"{root}/checkpoint").awaitTermination()
-    got = spark.read.parquet(f"{root}/counts")
+    got = ingest.read_contributor_counts(spark, f"{root}/counts")
     elements = xml.scan_by_kind(read_extract_files(spark, data_dir("sf0.01")))
     expected = (
         elements.select("kind", parse_long(F.col("uid")).alias("uid")).where(F.col("uid").isNotNull())
