@@ -87,6 +87,6 @@ def test_trimming_is_idempotent(spark, values):
 @given(st.lists(st.tuples(st.integers(-5, 5), st.one_of(st.none(), TEXT), st.one_of(st.none(), TEXT)), min_size=1, max_size=30))
 def test_csv_keeps_any_xml_text(spark, rows):
     df = spark.createDataFrame([(i, k, v, "t") for i, k, v in rows], schemas.TAG_ROW)
-    folder = tempfile.mkdtemp(prefix="mapwrangle-csv-")
+    folder = tempfile.mkdtemp(prefix="mapwrangle-csv-") + "/node_tags"
     csv.write_csv(df, folder, schemas.TAG_ROW)
     assert rows_of(csv.read_csv(spark, folder, schemas.TAG_ROW)) == rows_of(df)
