@@ -164,3 +164,29 @@ AUDIT_TAG_KEYS_SQL = (
     "regexp_matches(t.k, '[=+/&<>;''\"?%#$@,. \\t\\r\\n]') AS problem_chars, count(*) AS num "
     f"FROM {_ALL_TAGS} WHERE t.k IS NOT NULL GROUP BY 1, 2"
 )
+
+_STREET_ENTRIES = (
+    "street_entries AS ("
+    "SELECT t.v AS v FROM (SELECT unnest(tags) AS t FROM osm_node) WHERE t.k = 'addr:street' "
+    "UNION ALL SELECT t.v FROM (SELECT unnest(tags) AS t, len(list_filter(coalesce(tags, []), lambda x: x.k = 'highway')) > 0 AS hw "
+    "FROM osm_way) WHERE t.k = 'addr:street' OR (t.k = 'name' AND hw))"
+)
+_STREET_VALUES = f"street_vals AS (SELECT {sql.trim('v')} AS raw FROM street_entries WHERE v IS NOT NULL)"
+
+CLEAN_STREET_NAME_CORRECTED_SQL = sql.with_(
+    [_STREET_ENTRIES, _STREET_VALUES, "distinct_vals AS (SELECT DISTINCT raw FROM street_vals)",
+     *sql.chain("fixed", "distinct_vals", sql.CORRECTED_STEPS)],
+    "SELECT raw AS value, v AS cleaned FROM fixed",
+)
+
+STREET_NAME_CHANGES_SQL = sql.with_(
+    [
+        _STREET_ENTRIES,
+        _STREET_VALUES,
+        "counted AS (SELECT raw, count(*) AS num FROM street_vals GROUP BY raw)",
+        *sql.chain("lit", "counted", sql.LITERAL_STEPS),
+        *sql.chain("cor", "counted", sql.CORRECTED_STEPS),
+    ],
+    "SELECT c.raw AS value, l.v AS literal, r.v AS corrected, c.num FROM counted c JOIN lit l ON l.raw = c.raw "
+    "JOIN cor r ON r.raw = c.raw WHERE l.v <> c.raw OR r.v <> c.raw",
+)

@@ -301,3 +301,11 @@ EDITS_PER_YEAR_SQL = sql.with_(
     "SELECT CAST(substr(ts, 1, 4) AS INTEGER) AS year, count(*) FILTER (WHERE kind = 'node') AS nodes, "
     "count(*) FILTER (WHERE kind = 'way') AS ways, count(*) AS total FROM y WHERE regexp_matches(ts, '^[0-9]{4}-') GROUP BY 1",
 )
+TOP_CUISINES_CORRECTED_SQL = sql.with_(
+    sql.corrected_tags("node_tags_t", "osm_node", False),
+    sql.top(
+        "node_tags_t",
+        "value",
+        "key = 'cuisine' AND id IN (SELECT id FROM node_tags_t WHERE value IN ('restaurant', 'cafe', 'fast food'))",
+    ),
+)

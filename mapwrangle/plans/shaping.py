@@ -51,3 +51,5 @@ SHAPE_WAYS_SQL = sql.with_([sql.shaped_ways()], "SELECT * FROM way_t")
 SHAPE_NODE_TAGS_SQL = sql.with_(sql.node_tags(), "SELECT * FROM node_tags_t")
 SHAPE_WAY_TAGS_SQL = sql.with_(sql.way_tags(), "SELECT * FROM way_tags_t")
 SHAPE_WAY_NODES_SQL = sql.with_([sql.shaped_way_nodes()], "SELECT * FROM way_nodes_t")
+SHAPE_NODE_TAGS_CORRECTED_SQL = sql.with_(sql.corrected_tags("tags_t", "osm_node", False), "SELECT * FROM tags_t")
+SHAPE_WAY_TAGS_CORRECTED_SQL = sql.with_(sql.corrected_tags("tags_t", "osm_way", True), "SELECT * FROM tags_t")

@@ -226,3 +226,88 @@ def valid_row(fields, with_refs: bool) -> str:
         bad = f"r IS NULL OR NOT regexp_full_match({trim('r')}, '[+-]?[0-9]+')"
         pred += f" AND len(list_filter(coalesce(nds, []), lambda r: {bad})) = 0"
     return pred
+
+
+# The whole-word street rule over token lists: a value is split into maximal runs of letters and
+# digits (words) and runs of anything else; each step rewrites tokens by their neighbours.
+_WORD = r"[\p{L}\p{Nd}]+"
+_BLANKS = "[ \\t\\n\\x0B\\f\\r]+"
+
+
+def _tokens(x: str) -> str:
+    return rf"regexp_extract_all({x}, '{_WORD}|[^\p{{L}}\p{{Nd}}]+')"
+
+
+def _is(t: str, *words: str) -> str:
+    return f"regexp_full_match({t}, '{'|'.join(ascii_ci(w) for w in words)}')"
+
+
+def _word_step(v: str) -> str:
+    toks = _tokens(v)
+    return (
+        f"array_to_string(list_transform({toks}, lambda t, i: CASE "
+        f"WHEN {_is('t', 'road', 'rd')} THEN 'Road' "
+        f"WHEN {_is('t', 'main')} THEN 'Main' "
+        f"WHEN {_is('t', 'cross', 'cros')} THEN 'Cross' "
+        f"WHEN i > 1 AND starts_with(t, '.') AND {_is(f'{toks}[i - 1]', 'road', 'rd')} THEN substr(t, 2) "
+        "ELSE t END), '')"
+    )
+
+
+def _ordinal_step(v: str) -> str:
+    toks = _tokens(v)
+    ordinal = "'[0-9]([tT][hH]|[sS][tT]|[nN][dD]|[rR][dD])$'"
+
+    def after_ordinal(j: str) -> str:
+        return (
+            f"{j} > 2 AND regexp_full_match({toks}[{j} - 1], '{_BLANKS}') "
+            f"AND regexp_full_match({toks}[{j} - 2], '{_WORD}') AND regexp_matches({toks}[{j} - 2], {ordinal})"
+        )
+
+    return (
+        f"array_to_string(list_transform({toks}, lambda t, i: CASE "
+        f"WHEN {_is('t', 'mn')} AND {after_ordinal('i')} THEN 'Main' "
+        f"WHEN {_is('t', 'crs')} AND {after_ordinal('i')} THEN 'Cross' "
+        f"WHEN i > 1 AND starts_with(t, '.') AND {_is(f'{toks}[i - 1]', 'mn', 'crs')} AND {after_ordinal('(i - 1)')} "
+        "THEN substr(t, 2) ELSE t END), '')"
+    )
+
+
+def _suffix_step(v: str) -> str:
+    toks = _tokens(v)
+    followed = f"(regexp_full_match(coalesce({toks}[i + 1], ''), '{_BLANKS}') AND {toks}[i + 2] = 'Road')"
+    return (
+        f"array_to_string(list_transform({toks}, lambda t, i: CASE "
+        f"WHEN t IN ('Main', 'Cross') AND NOT coalesce({followed}, FALSE) THEN t || ' Road' ELSE t END), '')"
+    )
+
+
+def _cut_step(v: str) -> str:
+    toks = _tokens(v)
+    return (
+        f"CASE WHEN list_position({toks}, 'Road') IS NULL THEN {v} "
+        f"ELSE array_to_string({toks}[1:list_position({toks}, 'Road')], '') END"
+    )
+
+
+CORRECTED_STEPS = [_word_step("v"), _ordinal_step("v"), _suffix_step("v"), _cut_step("v")]
+
+
+def corrected_tags(name: str, table: str, is_way: bool) -> list[str]:
+    """CTEs ending in ``name``: the corrected-profile tag rows ``id, key, value, type``."""
+    type_, key = split_key("e.k")
+    street = "e.k = 'addr:street'"
+    if is_way:
+        street = f"({street} OR (e.k = 'name' AND e.highway))"
+    highway = ", len(list_filter(coalesce(tags, []), lambda t: t.k = 'highway')) > 0 AS highway" if is_way else ""
+    return [
+        f"{name}_e AS (SELECT {parse_long('id')} AS id, t.k AS k, t.v AS v{', highway' if is_way else ''} "
+        f"FROM (SELECT id, unnest(tags) AS t{highway} FROM {table}))",
+        f"{name}_u AS (SELECT e.*, CASE WHEN e.k = 'created_by' THEN {trim('e.v')} "
+        f"ELSE replace({trim('e.v')}, '_', ' ') END AS v1, {street} AS street FROM {name}_e e)",
+        f"{name}_d AS (SELECT DISTINCT v1 AS raw FROM {name}_u WHERE street AND v1 IS NOT NULL)",
+        *chain(f"{name}_c", f"{name}_d", CORRECTED_STEPS),
+        f"{name} AS (SELECT u.id AS id, {key.replace('e.k', 'u.k')} AS key, "
+        f"CASE WHEN u.street THEN c.v ELSE u.v1 END AS value, {type_.replace('e.k', 'u.k')} AS type "
+        f"FROM {name}_u u LEFT JOIN {name}_c c ON c.raw = u.v1)",
+    ]

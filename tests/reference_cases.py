@@ -15,6 +15,11 @@ CASES = {
     "street_expand_crs": (cleaning.street_expand_crs, cleaning.STREET_EXPAND_CRS_SQL),
     "street_suffix_cross": (cleaning.street_suffix_cross, cleaning.STREET_SUFFIX_CROSS_SQL),
     "street_drop_area": (cleaning.street_drop_area, cleaning.STREET_DROP_AREA_SQL),
+    "clean_street_name_corrected": (cleaning.clean_street_name_corrected, cleaning.CLEAN_STREET_NAME_CORRECTED_SQL),
+    "street_name_changes": (cleaning.street_name_changes, cleaning.STREET_NAME_CHANGES_SQL),
+    "shape_node_tags_corrected": (shaping.shape_node_tags_corrected, shaping.SHAPE_NODE_TAGS_CORRECTED_SQL),
+    "shape_way_tags_corrected": (shaping.shape_way_tags_corrected, shaping.SHAPE_WAY_TAGS_CORRECTED_SQL),
+    "top_cuisines_corrected": (reports.top_cuisines_corrected, reports.TOP_CUISINES_CORRECTED_SQL),
     "strip_quotes": (cleaning.strip_quotes, cleaning.STRIP_QUOTES_SQL),
     "underscores_to_spaces": (cleaning.underscores_to_spaces, cleaning.UNDERSCORES_TO_SPACES_SQL),
     "audit_tag_keys": (cleaning.audit_tag_keys, cleaning.AUDIT_TAG_KEYS_SQL),
