@@ -15,7 +15,15 @@ from pyspark.sql import SparkSession
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, which is unique to the running application."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session has no SparkContext: use the configured folder with the
+        # application's id, which is just as unique.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        return f"{configured.rstrip('/')}/{spark.conf.get('spark.app.id', 'mapwrangle')}"
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
