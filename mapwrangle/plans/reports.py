@@ -181,6 +181,11 @@ def top_junctions(spark: SparkSession, folder: str) -> DataFrame:
     return network.top_junctions(_way_nodes(spark, folder), _nodes(spark, folder))
 
 
+def way_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Length in metres of the current version of every way."""
+    return network.way_lengths(read_ways(spark, folder), _nodes(spark, folder))
+
+
 def tag_key_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tag rows per element kind, stored type and key."""
     return audit.tag_key_counts(_node_tags(spark, folder), _way_tags(spark, folder))
@@ -309,3 +314,22 @@ TOP_CUISINES_CORRECTED_SQL = sql.with_(
         "key = 'cuisine' AND id IN (SELECT id FROM node_tags_t WHERE value IN ('restaurant', 'cafe', 'fast food'))",
     ),
 )
+WAY_LENGTHS_SQL = sql.with_(
+    [
+        sql.shaped_nodes(),
+        f"ways AS (SELECT {sql.parse_long('id')} AS id, {sql.trim('version')} AS version, {sql.trim('timestamp')} AS ts, nds FROM osm_way)",
+        "cur AS (SELECT * FROM ways WHERE id IS NOT NULL QUALIFY row_number() OVER "
+        "(PARTITION BY id ORDER BY TRY_CAST(version AS BIGINT) DESC NULLS LAST, ts DESC NULLS LAST) = 1)",
+        f"refs AS (SELECT id AS way_id, pos, {sql.parse_long('ref')} AS node_id FROM "
+        "(SELECT id, unnest(nds) AS ref, unnest(generate_series(1, len(nds))) AS pos FROM cur))",
+        "coords AS (SELECT id, CASE WHEN lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 THEN lat END AS lat, "
+        "CASE WHEN lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 THEN lon END AS lon "
+        "FROM node_t WHERE id IS NOT NULL QUALIFY row_number() OVER "
+        "(PARTITION BY id ORDER BY TRY_CAST(version AS BIGINT) DESC NULLS LAST, timestamp DESC NULLS LAST) = 1)",
+        "located AS (SELECT r.way_id, r.pos, c.lat, c.lon FROM refs r LEFT JOIN coords c ON c.id = r.node_id)",
+        "segs AS (SELECT way_id, lat, 2 * 6371008.8 * asin(sqrt(pow(sin((radians(lat) - radians(lag(lat) OVER w)) / 2), 2) "
+        "+ cos(radians(lag(lat) OVER w)) * cos(radians(lat)) * pow(sin((radians(lon) - radians(lag(lon) OVER w)) / 2), 2))) AS seg "
+        "FROM located WINDOW w AS (PARTITION BY way_id ORDER BY pos))",
+    ],
+    "SELECT way_id, count(*) AS refs, count(lat) AS located, round(coalesce(sum(seg), 0.0), 2) AS length_m FROM segs GROUP BY way_id",
+)
