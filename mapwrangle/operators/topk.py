@@ -34,7 +34,11 @@ def top_counts(df: DataFrame, key: str, k: int = 10) -> DataFrame:
 
 
 def latest_version(rows: DataFrame, key: str = "id", version: str = "version", *values: str) -> DataFrame:
-    """Per ``key``, the ``values`` of its row with the highest numeric version."""
+    """Per ``key``, the ``values`` of its row with the highest numeric version.
+
+    Rows equal in key and version are copies of one another, so each value can be taken with its own
+    ``max_by``; with primitive values and a numeric ordering the aggregation stays hash-based and
+    combines partially in every task.
+    """
     v = F.col(version).try_cast("bigint")
-    picked = F.max_by(F.struct(*[F.col(c) for c in values]), v)
-    return rows.groupBy(key).agg(picked.alias("_latest")).select(key, *[F.col(f"_latest.{c}").alias(c) for c in values])
+    return rows.groupBy(key).agg(*[F.max_by(F.col(c), v).alias(c) for c in values])
