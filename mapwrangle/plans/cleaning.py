@@ -101,7 +101,7 @@ def street_name_changes(spark: SparkSession, folder: str) -> DataFrame:
     return audit.street_name_changes(*_raw(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB SQL stating each result
 
 _ALL_TAGS = "(SELECT unnest(tags) AS t FROM osm_node UNION ALL SELECT unnest(tags) AS t FROM osm_way)"
 _DISTINCT_KEYS = f"keys AS (SELECT DISTINCT t.k AS k FROM {_ALL_TAGS} WHERE t.k IS NOT NULL)"

@@ -222,7 +222,7 @@ def full_run(spark: SparkSession, folder: str) -> DataFrame:
     return reports.map_report(loaded_tables(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB SQL stating each result
 
 # Jobs that write the five tables report the rows of each, which the shaped-table counts state.
 ELEMENTS_TO_TABLES_SQL = report_sql.TABLE_ROW_COUNTS_SQL

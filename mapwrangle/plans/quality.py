@@ -35,7 +35,7 @@ def duplicate_element_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_element_rows(read_nodes(spark, folder), read_ways(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB SQL stating each result
 
 VALIDATE_SCHEMA_SQL = (
     "SELECT * FROM ("

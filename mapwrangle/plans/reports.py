@@ -201,7 +201,7 @@ def edits_per_year(spark: SparkSession, folder: str) -> DataFrame:
     return history.edits_per_year(_nodes(spark, folder), _ways(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB SQL stating each result
 
 _FOOD = "('restaurant', 'cafe', 'fast_food')"
 _BUSY = (

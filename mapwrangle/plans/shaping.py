@@ -44,7 +44,7 @@ def shape_way_tags_corrected(spark: SparkSession, folder: str) -> DataFrame:
     return shaping.shape_way_tags(read_ways(spark, folder), shaping.CORRECTED)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB SQL stating each result
 
 SHAPE_NODES_SQL = sql.with_([sql.shaped_nodes()], "SELECT * FROM node_t")
 SHAPE_WAYS_SQL = sql.with_([sql.shaped_ways()], "SELECT * FROM way_t")

@@ -1,6 +1,6 @@
-"""DuckDB SQL text for the shaped tables, from which each job's reference SQL is composed.
+"""DuckDB SQL text for the shaped tables, from which each job's result SQL is composed.
 
-The reference SQL states what a job returns in a second engine, over the raw tables registered as
+The result SQL states what a job returns in a second engine, over the raw tables registered as
 views under their own names (``osm_node``, ``osm_way``). It spells every rule out independently of
 the Spark code: ASCII-only case folding is written as character classes (``[rR][oO][aA][dD]``), so
 the two engines agree on non-ASCII text too.

@@ -1,9 +1,9 @@
-"""Every job with reference SQL returns what that SQL returns, on the regular and the odd tables."""
+"""Every job with result SQL returns what that SQL returns, on the regular and the odd tables."""
 
 import pytest
 
 from tests.conftest import assert_same, data_dir, duck
-from tests.reference_cases import CASES
+from tests.sql_cases import CASES
 
 FOLDERS = ("sf0.01", "odd")
 
