@@ -186,6 +186,11 @@ def way_lengths(spark: SparkSession, folder: str) -> DataFrame:
     return network.way_lengths(read_ways(spark, folder), _nodes(spark, folder))
 
 
+def amenity_grid_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Amenity nodes per 0.01-degree cell of their current coordinates."""
+    return network.amenity_grid_density(_node_tags(spark, folder), _nodes(spark, folder))
+
+
 def tag_key_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tag rows per element kind, stored type and key."""
     return audit.tag_key_counts(_node_tags(spark, folder), _way_tags(spark, folder))
@@ -333,3 +338,14 @@ WAY_LENGTHS_SQL = sql.with_(
     ],
     "SELECT way_id, count(*) AS refs, count(lat) AS located, round(coalesce(sum(seg), 0.0), 2) AS length_m FROM segs GROUP BY way_id",
 )
+AMENITY_GRID_DENSITY_SQL = sql.with_(
+    [
+        sql.shaped_nodes(),
+        *sql.node_tags(),
+        "cur AS (SELECT id, lat, lon FROM node_t WHERE id IS NOT NULL QUALIFY row_number() OVER "
+        "(PARTITION BY id ORDER BY TRY_CAST(version AS BIGINT) DESC NULLS LAST) = 1)",
+        "amen AS (SELECT DISTINCT id FROM node_tags_t WHERE key = 'amenity' AND id IS NOT NULL)",
+    ],
+    "SELECT floor(lat * 100) / 100 AS cell_lat, floor(lon * 100) / 100 AS cell_lon, count(*) AS nodes FROM cur "
+    "WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND id IN (SELECT id FROM amen) GROUP BY 1, 2",
+)

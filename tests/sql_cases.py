@@ -56,6 +56,7 @@ CASES = {
     "way_node_degree": (reports.way_node_degree, reports.WAY_NODE_DEGREE_SQL),
     "junction_nodes": (reports.junction_nodes, reports.JUNCTION_NODES_SQL),
     "top_junctions": (reports.top_junctions, reports.TOP_JUNCTIONS_SQL),
+    "amenity_grid_density": (reports.amenity_grid_density, reports.AMENITY_GRID_DENSITY_SQL),
     "way_lengths": (reports.way_lengths, reports.WAY_LENGTHS_SQL),
     "tag_key_counts": (reports.tag_key_counts, reports.TAG_KEY_COUNTS_SQL),
     "latest_nodes": (reports.latest_nodes, reports.LATEST_NODES_SQL),
