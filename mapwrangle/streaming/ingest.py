@@ -20,6 +20,7 @@ from mapwrangle import schemas
 from mapwrangle.functions.text import parse_long
 from mapwrangle.operators.shaping import shape_all
 from mapwrangle.sources import xml
+from mapwrangle.sources.tables import run_concurrently
 
 BATCH_COLUMN = "ingest_batch"
 OUTPUTS = (*schemas.TABLE_NAMES, "malformed_files")
@@ -44,8 +45,11 @@ def _write_batch(batch: DataFrame, batch_id: int, target: str) -> None:
     ways = xml.scan_ways(parsed).drop("file_id")
     outputs = dict(shape_all(nodes, ways))
     outputs["malformed_files"] = xml.malformed_files(parsed)
-    for name, df in outputs.items():
-        df.write.mode("overwrite").parquet(f"{target}/{name}/{BATCH_COLUMN}={batch_id}")
+
+    def writer(name: str, df: DataFrame):
+        return lambda: df.write.mode("overwrite").parquet(f"{target}/{name}/{BATCH_COLUMN}={batch_id}")
+
+    run_concurrently(writer(n, df) for n, df in outputs.items())
 
 
 def start_ingest(files: DataFrame, target: str, checkpoint: str, available_now: bool = True):
