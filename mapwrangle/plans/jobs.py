@@ -23,9 +23,18 @@ from mapwrangle.workspace import job_dir
 
 # ---------------------------------------------------------------- building blocks
 
-def elements_to_tables_at(raw_nodes: DataFrame, raw_ways: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+def elements_to_tables_at(
+    raw_nodes: DataFrame, raw_ways: DataFrame, folder: str, mode: str = "errorifexists", strict: bool = False
+) -> None:
     """Shape raw nodes and ways (literal profile, repeats kept) and write the five tables; ``mode``
-    as in :func:`mapwrangle.sources.tables.write_tables`."""
+    as in :func:`mapwrangle.sources.tables.write_tables`.
+
+    With ``strict`` the elements are validated first and the job fails, naming a violation, before
+    anything is written (the search stops at the first violation found). To keep the valid elements
+    and set the others aside instead, use :func:`validated_elements_to_tables_at`.
+    """
+    if strict:
+        quality.fail_on_violations(quality.validate_schema(raw_nodes, raw_ways))
     tables.write_tables(shape_all(raw_nodes, raw_ways), folder, mode)
 
 

@@ -47,3 +47,12 @@ def test_busiest_nodes_broadcasts_only_the_cut(spark):
     plan = _plan(reports.busiest_nodes(spark, data_dir("sf0.001")))
     assert "TakeOrderedAndProject" in plan
     assert "BroadcastExchange" in plan
+
+
+def test_command_line_lists_every_job():
+    from mapwrangle.__main__ import available_jobs
+
+    jobs = available_jobs()
+    for name in ("top_amenities", "elements_to_tables", "incremental_extract_ingest", "scan_by_kind", "way_lengths"):
+        assert name in jobs
+    assert "stored_tables" not in jobs

@@ -106,6 +106,17 @@ def test_strict_validation_names_the_error(spark):
     assert quality.validate_or_fail(clean, strict=True).count() == clean.count()
 
 
+def test_strict_load_writes_nothing_on_a_violation(spark, scratch):
+    folder = data_dir("odd")
+    with pytest.raises(quality.ValidationError):
+        jobs.elements_to_tables_at(read_nodes(spark, folder), read_ways(spark, folder), f"{scratch}/tables", strict=True)
+    assert not os.path.exists(f"{scratch}/tables")
+    raw_nodes = read_nodes(spark, folder).where(quality.is_valid_node())
+    raw_ways = read_ways(spark, folder).where(quality.is_valid_way())
+    jobs.elements_to_tables_at(raw_nodes, raw_ways, f"{scratch}/tables", strict=True)
+    assert tables.read_tables(spark, f"{scratch}/tables")["node"].count() == raw_nodes.count()
+
+
 def test_quarantine_keeps_rejected_rows_with_reasons(spark):
     folder = data_dir("odd")
     out = jobs.job_dir(spark, f"test_validated_{uuid.uuid4().hex[:8]}")
