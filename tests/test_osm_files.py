@@ -72,6 +72,7 @@ def test_large_file_gives_same_rows_at_any_split(spark, extract_folder, expected
 def test_cut_off_large_file_fails(spark, extract_folder):
     with open(f"{extract_folder}/large.osm", encoding="utf-8") as f:
         text = f.read()
+    # Cut off mid-element on purpose for this test.
     path = f"{extract_folder}/cut.osm"
     with open(path, "w", encoding="utf-8") as f:
         f.write(text[: text.rindex("<way") + 40])

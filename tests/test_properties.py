@@ -25,6 +25,7 @@ USERS = st.sampled_from(["asha", " asha ", "ben", "ben_renamed", "\tcy", None])
 
 @st.composite
 def extracts(draw):
+    """Raw node and way rows made up for these tests, odd values included."""
     nodes = draw(st.lists(st.tuples(IDS, USERS, st.sampled_from(["7", "8", "9", None, "x"]), TAGS), max_size=25))
     ways = draw(st.lists(st.tuples(USERS, st.sampled_from(["7", "8", None]), TAGS,
                                    st.one_of(st.none(), st.lists(IDS, min_size=1, max_size=6))), max_size=12))
