@@ -103,10 +103,15 @@ def node_locations(nodes: DataFrame, ids: DataFrame, id_column: str = "id") -> D
     return latest_version(rows, "id", "version", "lat", "lon")
 
 
-def busiest_node_locations(busy: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Coordinates of the busy nodes: ``id, lat, lon, num``."""
-    located = node_locations(nodes, busy)
-    return busy.join(F.broadcast(located), "id").select("id", "lat", "lon", "num")
+def busiest_node_locations(way_nodes: DataFrame, nodes: DataFrame, k: int = 10) -> DataFrame:
+    """Coordinates of the busiest nodes: ``id, lat, lon, num``.
+
+    The top-k cut is broadcast into one pass over the node table that both finds which of the ids
+    exist and takes their latest coordinates.
+    """
+    top = top_k(reference_counts(way_nodes), "node_id", k).withColumnRenamed("node_id", "id")
+    located = node_locations(nodes, top)
+    return top.join(F.broadcast(located), "id").select("id", "lat", "lon", "num")
 
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:

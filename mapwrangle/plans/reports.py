@@ -90,7 +90,7 @@ def busiest_node_tags(spark: SparkSession, folder: str) -> DataFrame:
 
 def busiest_node_locations(spark: SparkSession, folder: str) -> DataFrame:
     """Coordinates of the busiest nodes, to look them up on a map."""
-    return reports.busiest_node_locations(busiest_nodes(spark, folder), _nodes(spark, folder))
+    return reports.busiest_node_locations(_way_nodes(spark, folder), _nodes(spark, folder))
 
 
 def count_nodes(spark: SparkSession, folder: str) -> DataFrame:
