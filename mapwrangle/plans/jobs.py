@@ -113,6 +113,12 @@ def _fresh_database(spark: SparkSession, job: str) -> str:
     return database
 
 
+def _buckets(spark: SparkSession) -> int:
+    """Buckets for loaded catalog tables: one per shuffle partition, so bucketed tables line up with
+    the shuffles of the other side of a join."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _catalog_counts(spark: SparkSession, database: str) -> DataFrame:
     return tables.row_counts(spark, catalog.read_tables(spark, database))
 
@@ -184,7 +190,7 @@ def load_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Second stage: the five CSV exports appended to typed catalog tables, quotes stripped."""
     csv_folder, _ = _export(spark, folder, "load_tables")
     database = _fresh_database(spark, "load_tables")
-    catalog.load_tables(spark, csv_folder, database)
+    catalog.load_tables(spark, csv_folder, database, buckets=_buckets(spark))
     return _catalog_counts(spark, database)
 
 
@@ -192,8 +198,8 @@ def reload_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The load run twice in replace mode: the tables hold exactly one load's rows."""
     csv_folder, _ = _export(spark, folder, "reload_tables")
     database = _fresh_database(spark, "reload_tables")
-    catalog.load_tables(spark, csv_folder, database, replace=True)
-    catalog.load_tables(spark, csv_folder, database, replace=True)
+    catalog.load_tables(spark, csv_folder, database, replace=True, buckets=_buckets(spark))
+    catalog.load_tables(spark, csv_folder, database, replace=True, buckets=_buckets(spark))
     return _catalog_counts(spark, database)
 
 
@@ -216,7 +222,7 @@ def loaded_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Raw elements to CSV, CSV loaded into fresh catalog tables; returns the loaded tables."""
     csv_folder, _ = _export(spark, folder, "full_run")
     database = _fresh_database(spark, "full_run")
-    catalog.load_tables(spark, csv_folder, database)
+    catalog.load_tables(spark, csv_folder, database, buckets=_buckets(spark))
     return catalog.read_tables(spark, database)
 
 

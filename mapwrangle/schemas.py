@@ -92,6 +92,10 @@ TABLES = {
 }
 TABLE_NAMES = list(TABLES)
 
+# Join key each table is bucketed on when stored as a bucketed catalog table: element ids, and the
+# referenced node for way_nodes, so joins and aggregations on those keys need no shuffle.
+BUCKET_KEYS = {"node": "id", "node_tags": "id", "way": "id", "way_nodes": "node_id", "way_tags": "id"}
+
 
 def ddl(schema: T.StructType) -> str:
     """Column list of a table as SQL DDL, e.g. ``id BIGINT, key STRING``."""

@@ -20,10 +20,16 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
 
-def create_tables(spark: SparkSession, database: str) -> None:
-    """Create the five typed tables when absent; existing tables keep their rows and columns."""
+def create_tables(spark: SparkSession, database: str, buckets: int | None = None) -> None:
+    """Create the five typed tables when absent; existing tables keep their rows and columns.
+
+    With ``buckets``, new tables are bucketed on their join key (``schemas.BUCKET_KEYS``) into that
+    many buckets, so later joins and aggregations on the key read co-located files instead of
+    shuffling.
+    """
     for name, schema in schemas.TABLES.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({schemas.ddl(schema)}) USING parquet")
+        clustered = f" CLUSTERED BY (`{schemas.BUCKET_KEYS[name]}`) INTO {buckets} BUCKETS" if buckets else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({schemas.ddl(schema)}) USING parquet{clustered}")
 
 
 def table_columns(spark: SparkSession, database: str) -> DataFrame:
@@ -46,13 +52,16 @@ def unquote(df: DataFrame) -> DataFrame:
     )
 
 
-def load_tables(spark: SparkSession, csv_folder: str, database: str, replace: bool = False) -> None:
+def load_tables(
+    spark: SparkSession, csv_folder: str, database: str, replace: bool = False, buckets: int | None = None
+) -> None:
     """Load ``<csv_folder>/<name>`` into ``database.<name>`` for the five tables.
 
-    Tables are created when absent. By default the rows are appended; with ``replace`` each table's
-    contents are replaced, so a repeated load leaves exactly one copy of the data.
+    Tables are created when absent (bucketed when ``buckets`` is given). By default the rows are
+    appended; with ``replace`` each table's contents are replaced, so a repeated load leaves exactly
+    one copy of the data.
     """
-    create_tables(spark, database)
+    create_tables(spark, database, buckets)
     for name, schema in schemas.TABLES.items():
         rows = unquote(read_csv(spark, f"{csv_folder.rstrip('/')}/{name}", schema))
         writer = rows.write.mode("overwrite" if replace else "append")

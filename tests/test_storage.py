@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mapwrangle import schemas
 from mapwrangle.operators import quality
+from mapwrangle.operators.reports import reference_counts
 from mapwrangle.operators.shaping import shape_all
 from mapwrangle.sources import catalog, csv, tables
 from mapwrangle.sources.raw import read_nodes, read_ways
@@ -75,6 +76,20 @@ def test_load_strips_quotes_and_reload_changes_nothing(spark, shaped, scratch):
         assert df.count() == shaped[name].count(), name
 
 
+def test_bucketed_tables_aggregate_without_shuffle(spark, shaped, scratch):
+    csv.export_tables(shaped, f"{scratch}/csv")
+    database = f"test_bucketed_{uuid.uuid4().hex[:8]}"
+    catalog.create_database(spark, database, f"{scratch}/{database}.db")
+    catalog.load_tables(spark, f"{scratch}/csv", database, buckets=4)
+    catalog.load_tables(spark, f"{scratch}/csv", database, replace=True, buckets=4)
+    loaded = catalog.read_tables(spark, database)
+    for name, df in loaded.items():
+        assert df.count() == shaped[name].count(), name
+    counts = reference_counts(loaded["way_nodes"])
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(counts) == rows_of(reference_counts(shaped["way_nodes"]))
+
+
 def test_create_tables_keeps_existing_rows(spark, shaped, scratch):
     database = f"test_create_{uuid.uuid4().hex[:8]}"
     catalog.create_database(spark, database, f"{scratch}/{database}.db")
