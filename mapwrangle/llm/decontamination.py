@@ -58,7 +58,7 @@ def _scanner(block: dict[tuple, set], kind: str):
             results = []
             for text, old in zip(texts, before):
                 found, old = words(raw := text.as_py()), old.as_py()
-                hits = list(automaton.iter(tuple(map(numbers.get, found, repeat(0))))) if found else []
+                hits = list(automaton.iter(tuple(map(numbers.get, found, repeat(0))))) if found and block else []
                 if hits:
                     ranges = [(end - n + 1, end) for end, (n, _) in hits] + [(s["first_word"], s["last_word"]) for s in old["spans"]]
                     ids = {i for _, (_, ids) in hits for i in ids} | set(old["items"])

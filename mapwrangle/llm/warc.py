@@ -120,9 +120,9 @@ def write_archives(pages: DataFrame, path: str, max_bytes: int = 64 << 20, min_r
     def archive(page_id: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(firsts, page_id, "right"))
 
-    @F.pandas_udf("binary")
-    def revisit(page_id: pd.Series, url: pd.Series, digest: pd.Series, n_bytes: pd.Series, refers_to: pd.Series) -> pd.Series:
-        return pd.Series([None if pd.isna(r) else record(int(p), u, None, d, n, int(r)) for p, u, d, n, r in zip(page_id, url, digest, n_bytes, refers_to)], dtype=object)
+    @F.arrow_udf("binary")
+    def revisit(*columns: pa.Array) -> pa.Array:
+        return pa.array([None if r is None else record(p, u, None, d, n, r) for p, u, d, n, r in zip(*(c.to_pylist() for c in columns))], pa.binary())
 
     # The revisits travel as rows of their own, so that the records move only once.
     both = rows.mapInArrow(build, "page_id long, digest string, url string, n_bytes long, record binary").unionByName(revisits, allowMissingColumns=True)
