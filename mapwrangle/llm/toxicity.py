@@ -8,7 +8,7 @@ go with its category clearly more often than without it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,43 +39,64 @@ class Linear:
         return self.bias + sum(self.weights[f] for f in self.weights.keys() & found) + float(self.earlier @ np.array(before))
 
 
-def _fit(texts: list[set[bytes]], before: np.ndarray, y: np.ndarray, least_z: float = 4.0, steps: int = 300) -> Linear:
-    """Features whose share differs between the classes by ``least_z`` standard errors, then gradient descent."""
-    n1, n0 = max(1, int(y.sum())), max(1, int((1 - y).sum()))
-    counts: dict[bytes, list[int]] = {}
-    for found, label in zip(texts, y.astype(int)):
-        for f in found:
-            counts.setdefault(f, [0, 0])[label] += 1
-    names = list(counts)
-    c = np.array([counts[f] for f in names], float).reshape(-1, 2)
-    p = (c.sum(1) + 1) / (n0 + n1 + 2)
-    z = (c[:, 1] / n1 - c[:, 0] / n0) / np.sqrt(p * (1 - p) * (1 / n1 + 1 / n0))
-    chosen = {names[i]: k for k, i in enumerate(np.flatnonzero((np.abs(z) >= least_z) & (c.sum(1) >= 3)))}
-    pairs = [(row, chosen[f]) for row, found in enumerate(texts) for f in chosen.keys() & found]
-    rows, columns = np.array(pairs, np.int64).reshape(-1, 2).T
-    k = len(chosen)
-    theta, pace = np.zeros(k + before.shape[1] + 1), np.full(k + before.shape[1] + 1, 1e-8)
-    theta[-1] = np.log(n1 / n0)
+@dataclass
+class Sample:
+    """Texts as pairs ``(rows, columns)`` of a text's number and the number in ``names`` of a feature it has."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    names: list[bytes]
+
+    @classmethod
+    def of(cls, texts: Iterator[Iterable[bytes]]) -> Sample:
+        numbers: dict[bytes, int] = {}
+        columns = [np.array([numbers.setdefault(f, len(numbers)) for f in map(bytes, found)], np.int32) for found in texts]
+        sizes = [len(c) for c in columns]
+        return cls(np.repeat(np.arange(len(sizes)), sizes), np.concatenate([np.zeros(0, np.int32), *columns]), list(numbers))
+
+    def log_odds(self, weights: np.ndarray, before: np.ndarray, earlier: np.ndarray, bias: float) -> np.ndarray:
+        return np.bincount(self.rows, weights[self.columns], len(before)) + before @ earlier + bias
+
+
+def _fit(sample: Sample, before: np.ndarray, y: np.ndarray, used: np.ndarray, least_z: float = 4.0, steps: int = 300) -> tuple[np.ndarray, np.ndarray, float]:
+    """Weights of all features, of the earlier log odds, and the bias, learned from the ``used`` texts.
+
+    Only features whose share differs between the classes by ``least_z`` standard errors get a weight."""
+    n1, n0, size = max(1, int(y[used].sum())), max(1, int((1 - y[used]).sum())), len(sample.names)
+    with_it = np.bincount(sample.columns, (y * used)[sample.rows], size)
+    seen = np.bincount(sample.columns, used[sample.rows].astype(float), size)
+    p = (seen + 1) / (n0 + n1 + 2)
+    z = (with_it / n1 - (seen - with_it) / n0) / np.sqrt(p * (1 - p) * (1 / n1 + 1 / n0))
+    chosen = np.flatnonzero((np.abs(z) >= least_z) & (seen >= 3))
+    number = np.full(size, -1)
+    number[chosen] = np.arange(len(chosen))
+    here = (number[sample.columns] >= 0) & used[sample.rows]
+    rows, columns, k = sample.rows[here], number[sample.columns[here]], len(chosen)
+    theta = np.zeros(k + before.shape[1] + 1)
+    theta[-1], pace = np.log(n1 / n0), np.full(len(theta), 1e-8)
     for _ in range(steps):
         odds = np.bincount(rows, theta[columns], len(y)) + before @ theta[k:-1] + theta[-1]
-        error = (1 / (1 + np.exp(-odds)) - y) / len(y)
+        error = (1 / (1 + np.exp(-odds)) - y) * used / used.sum()
         gradient = np.r_[np.bincount(columns, error[rows], k), before.T @ error, error.sum()] + 1e-4 * np.r_[theta[:-1], 0]
         pace += gradient**2
         theta -= 0.3 * gradient / np.sqrt(pace)
-    return Linear({f: float(theta[i]) for f, i in chosen.items()}, theta[k:-1].copy(), float(theta[-1]))
+    weights = np.zeros(size)
+    weights[chosen] = theta[:k]
+    return weights, theta[k:-1].copy(), float(theta[-1])
 
 
-def train_chain(texts: list[set[bytes]], labels: np.ndarray, folds: int = 3) -> list[Linear]:
+def train_chain(sample: Sample, labels: np.ndarray, folds: int = 3) -> list[Linear]:
     """One model per column of 0/1 ``labels``, in their order."""
-    before, models = np.zeros((len(texts), 0)), []
-    fold = np.arange(len(texts)) % folds
+    before, models = np.zeros((len(labels), 0)), []
+    fold = np.arange(len(labels)) % folds
     for y in labels.T:
-        models.append(_fit(texts, before, y))
-        held_out = np.zeros(len(texts))
-        for k in range(folds):
-            others = [t for t, f in zip(texts, fold) if f != k]
-            model = _fit(others, before[fold != k], y[fold != k])
-            held_out[fold == k] = [np.clip(model.log_odds(texts[i], before[i]), -9, 9) for i in np.flatnonzero(fold == k)]
+        weights, earlier, bias = _fit(sample, before, y, fold >= 0)
+        models.append(Linear({sample.names[i]: float(weights[i]) for i in np.flatnonzero(weights)}, earlier, bias))
+        held_out = np.zeros(len(labels))
+        for k in set(fold.tolist()) if len(labels) > folds else ():
+            weights, earlier, bias = _fit(sample, before, y, fold != k)
+            odds = sample.log_odds(weights, before, earlier, bias)
+            held_out[fold == k] = np.clip(odds, -9, 9)[fold == k]
         before = np.c_[before, held_out]
     return models
 
@@ -89,10 +110,18 @@ def train(labelled: DataFrame, categories: list[str], max_texts: int = 4000) ->
     labelled = labelled.where(" and ".join(f"`{c}` is not null" for c in ["text", *categories]))
     share = max_texts / max(max_texts, labelled.count())
     drawn = labelled.where(F.pmod(F.xxhash64("text", F.lit(2)), F.lit(1_000_000)) < share * 1_000_000)
-    sample = drawn.select(_features(F.col("text").cast("binary")).alias("found"), *(F.col(c).cast("double") for c in categories)).collect()
-    if not sample:
+    rows = drawn.select(_features(F.col("text").cast("binary")).alias("found"), F.array(*(F.col(c).cast("double") for c in categories)))
+    labels: list[list[float]] = []
+
+    def texts() -> Iterator[Iterable[bytes]]:
+        for found, values in rows.toLocalIterator():
+            labels.append(values)
+            yield found
+
+    sample = Sample.of(texts())
+    if not labels:
         return [Linear({}, np.zeros(i), 0.0) for i in range(len(categories))]
-    return train_chain([set(map(bytes, r[0])) for r in sample], np.array([r[1:] for r in sample]))
+    return train_chain(sample, np.array(labels))
 
 
 def _features(text: Column) -> Column:
