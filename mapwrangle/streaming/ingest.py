@@ -86,7 +86,7 @@ def contributor_counts(files: DataFrame) -> DataFrame:
     The state holds one row per contributor id; no watermark is set, so files that land late still
     count in full.
     """
-    parsed = xml.parse_documents(files, ("node", "way")).where(~F.col("malformed"))
+    parsed = xml.parse_documents(files, ("node", "way"))
     elements = parsed.select(
         F.explode(
             F.concat(
