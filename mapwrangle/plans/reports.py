@@ -188,7 +188,7 @@ def way_lengths(spark: SparkSession, folder: str) -> DataFrame:
 
 def amenity_grid_density(spark: SparkSession, folder: str) -> DataFrame:
     """Amenity nodes per 0.01-degree cell of their current coordinates."""
-    return network.amenity_grid_density(_node_tags(spark, folder), _nodes(spark, folder))
+    return network.amenity_grid_density(read_nodes(spark, folder))
 
 
 def tag_key_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,16 +336,16 @@ WAY_LENGTHS_SQL = sql.with_(
         "+ cos(radians(lag(lat) OVER w)) * cos(radians(lat)) * pow(sin((radians(lon) - radians(lag(lon) OVER w)) / 2), 2))) AS seg "
         "FROM located WINDOW w AS (PARTITION BY way_id ORDER BY pos))",
     ],
-    "SELECT way_id, count(*) AS refs, count(lat) AS located, round(coalesce(sum(seg), 0.0), 2) AS length_m FROM segs GROUP BY way_id",
+    "SELECT cur.id AS way_id, count(segs.way_id) AS refs, count(lat) AS located, round(coalesce(sum(seg), 0.0), 2) AS length_m "
+    "FROM cur LEFT JOIN segs ON segs.way_id = cur.id GROUP BY cur.id",
 )
 AMENITY_GRID_DENSITY_SQL = sql.with_(
     [
-        sql.shaped_nodes(),
-        *sql.node_tags(),
-        "cur AS (SELECT id, lat, lon FROM node_t WHERE id IS NOT NULL QUALIFY row_number() OVER "
+        f"nodes AS (SELECT {sql.parse_long('id')} AS id, {sql.trim('version')} AS version, {sql.parse_double('lat')} AS lat, "
+        f"{sql.parse_double('lon')} AS lon, list_transform(tags, lambda t: {sql.trim('t.k')}) AS keys FROM osm_node)",
+        "cur AS (SELECT lat, lon, keys FROM nodes WHERE id IS NOT NULL QUALIFY row_number() OVER "
         "(PARTITION BY id ORDER BY TRY_CAST(version AS BIGINT) DESC NULLS LAST) = 1)",
-        "amen AS (SELECT DISTINCT id FROM node_tags_t WHERE key = 'amenity' AND id IS NOT NULL)",
     ],
     "SELECT floor(lat * 100) / 100 AS cell_lat, floor(lon * 100) / 100 AS cell_lon, count(*) AS nodes FROM cur "
-    "WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND id IN (SELECT id FROM amen) GROUP BY 1, 2",
+    "WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND list_contains(keys, 'amenity') GROUP BY 1, 2",
 )
