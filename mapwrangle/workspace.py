@@ -36,10 +36,21 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def resumable_dir(spark: SparkSession, job: str, source: str) -> str:
+    """Folder for a job that goes on where an earlier application stopped: the same for every
+    application with the same ``spark.checkpoint.dir``. Without that setting it lasts for the session."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{configured.rstrip('/')}/mapwrangle/{job}/{_digest(source)}"
+
+
+def _digest(source: str) -> str:
+    return hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     """Folder for one job's outputs inside the shared folder; jobs over different source folders
     (and their streaming checkpoints) never share one."""
     base = f"{shared_dir(spark)}/mapwrangle/{job}"
     if source is None:
         return base
-    return f"{base}/{hashlib.sha1(source.rstrip('/').encode('utf-8')).hexdigest()[:12]}"
+    return f"{base}/{_digest(source)}"
