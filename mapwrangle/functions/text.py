@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 ASCII_WHITESPACE = " \t\n\r\f\v"
 
 # An integer is an optional sign and decimal digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A float is a decimal number with an optional exponent, or NaN / Inf / Infinity in any case, signed.
-FLOAT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(?i:nan|inf|infinity)$"
+FLOAT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z|^[+-]?(?i:nan|inf|infinity)\z"
 
 
 def trim_text(c: Column) -> Column:

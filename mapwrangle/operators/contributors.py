@@ -71,13 +71,10 @@ SKETCH_ITEMS = 10000
 
 
 def _approx_top(df: DataFrame, key: str, k: int, max_items: int) -> DataFrame:
-    """Top-k by a mergeable frequent-items sketch (one sketch per task, merged), plus the exact size
-    of the null group, which the sketch does not track."""
+    """Top-k by a mergeable frequent-items sketch (one sketch per task, merged); nulls are one item."""
     sketch = F.call_function("approx_top_k", F.col(key), F.lit(k), F.lit(max_items))
-    summary = df.agg(sketch.alias("items"), F.count_if(F.col(key).isNull()).alias("nulls"))
-    items = summary.select(F.explode("items").alias("i")).select(F.col("i.item").alias(key), F.col("i.count").alias("num"))
-    nulls = summary.where(F.col("nulls") > 0).select(F.lit(None).cast(df.schema[key].dataType).alias(key), F.col("nulls").alias("num"))
-    return top_k(items.unionByName(nulls), key, k)
+    items = df.agg(sketch.alias("items")).select(F.explode("items").alias("i"))
+    return top_k(items.select(F.col("i.item").alias(key), F.col("i.count").alias("num")), key, k)
 
 
 def approx_top_contributors(nodes: DataFrame, ways: DataFrame, k: int = 10, max_items: int = SKETCH_ITEMS) -> DataFrame:

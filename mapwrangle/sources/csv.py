@@ -33,6 +33,8 @@ READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
+    # A file whose columns stand in another order than the first file's fails the read.
+    "enforceSchema": "false",
 }
 
 
@@ -53,8 +55,9 @@ def export_tables(tables: dict[str, DataFrame], folder: str, mode: str = "errori
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an exported table, matching columns by the header's names and typing them by ``schema``.
 
-    The header is read as text columns; each declared column is then picked by name and cast, so a
-    file whose columns come in another order still loads correctly.
+    The header is read as text columns; each declared column is then picked by name and cast, so an
+    export whose columns come in another order still loads correctly. All files of one export must
+    agree on the order; the read fails if one differs.
     """
     raw = spark.read.options(**READ_OPTIONS).csv(path)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]

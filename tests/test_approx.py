@@ -18,8 +18,9 @@ def shaped(spark, request):
 def _check_top(approx, exact_counts, key, n, value_tol, rank_tol):
     exact = {r[key]: r.num for r in exact_counts.collect()}
     tenth = sorted(exact.values(), reverse=True)[:10][-1]
-    listed = {r[key]: r.num for r in approx.collect()}
-    assert len(listed) <= 10
+    rows = approx.collect()
+    listed = {r[key]: r.num for r in rows}
+    assert len(listed) == len(rows) <= 10
     for k, num in listed.items():
         assert abs(num - exact[k]) <= value_tol * n
         assert exact[k] >= tenth - rank_tol * n

@@ -7,7 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from mapwrangle import schemas
+from mapwrangle import schemas, workspace
 from mapwrangle.operators import quality
 from mapwrangle.operators.reports import reference_counts
 from mapwrangle.operators.shaping import shape_all
@@ -141,3 +141,20 @@ def test_quarantine_keeps_rejected_rows_with_reasons(spark):
     assert rejected.where(F.size("violations") == 0).count() == 0
     violations = quality.way_violations(read_ways(spark, folder)).select("id").distinct().count()
     assert rejected.select("id").distinct().count() == violations
+
+
+def test_files_of_one_export_must_agree_on_their_columns(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,key,value,type\n1,name,x,regular\n")
+    (tmp_path / "b.csv").write_text("id,value,key,type\n2,y,name,regular\n")
+    both = csv.read_csv(spark, str(tmp_path), schemas.TABLES["node_tags"])
+    with pytest.raises(Exception, match="(?i)header"):
+        both.collect()
+    assert [tuple(r) for r in csv.read_csv(spark, str(tmp_path / "b.csv"), schemas.TABLES["node_tags"]).collect()] == [(2, "name", "y", "regular")]
+
+
+def test_resuming_jobs_find_their_folder_again(spark):
+    before = spark.conf.get("spark.checkpoint.dir", None)
+    if before:
+        assert workspace.resumable_dir(spark, "job", "/in").startswith(before)
+    assert workspace.resumable_dir(spark, "job", "/in") == workspace.resumable_dir(spark, "job", "/in/")
+    assert workspace.resumable_dir(spark, "job", "/in") != workspace.resumable_dir(spark, "job", "/other")
