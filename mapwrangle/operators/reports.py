@@ -185,3 +185,29 @@ def map_report(tables: dict[str, DataFrame], k: int = 10) -> DataFrame:
         out = out.unionByName(p)
     order = Window.partitionBy("query").orderBy(F.col("num").desc_nulls_last(), F.col("item").asc_nulls_first())
     return out.withColumn("row", F.row_number().over(order)).select("query", "row", "item", "num")
+
+
+def answers(tables: dict[str, DataFrame], k: int = 10) -> DataFrame:
+    """The rows of all fifteen report answers in one table: ``report, id, key, value, type, num``.
+
+    Columns that an answer lacks are null; a contributor's name stands in ``value``.
+    """
+    node, node_tags, way = tables["node"], tables["node_tags"], tables["way"]
+    way_nodes, way_tags = tables["way_nodes"], tables["way_tags"]
+    busy = busiest_nodes(way_nodes, node, k)
+    parts = {
+        "language_node_tags": language_tags(node_tags), "language_way_tags": language_tags(way_tags),
+        "top_amenities": top_amenities(node_tags, k), "top_banks": top_banks(node_tags, k), "top_cuisines": top_cuisines(node_tags, k),
+        "road_count": road_count(way_tags), "busiest_nodes": busy, "busiest_node_tags": busiest_node_tags(busy, node_tags),
+        "count_nodes": count_rows(node), "count_node_tags": count_rows(node_tags), "count_ways": count_rows(way),
+        "count_way_nodes": count_rows(way_nodes), "count_way_tags": count_rows(way_tags),
+        "distinct_contributors": distinct_contributors(node, way),
+        "top_contributors": top_contributors(node, way, k).withColumnRenamed("user", "value"),
+    }
+    types = {"id": "bigint", "key": "string", "value": "string", "type": "string", "num": "bigint"}
+    out = None
+    for name, df in parts.items():
+        columns = [(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()]
+        rows = df.select(F.lit(name).alias("report"), *columns)
+        out = rows if out is None else out.union(rows)
+    return out

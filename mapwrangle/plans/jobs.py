@@ -143,6 +143,17 @@ def xml_extract_to_tables(spark: SparkSession, folder: str) -> DataFrame:
     return _written_counts(spark, out, {"malformed_files": bad})
 
 
+def validated_xml_extract_to_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw XML extract files to the five tables; invalid elements, with their file and violations, and
+    malformed files are set aside."""
+    out = job_dir(spark, "validated_xml_extract_to_tables", folder)
+    parsed = stage_extract_files(read_extract_files(spark, folder), out)
+    rejected = validated_elements_to_tables_at(xml.scan_nodes(parsed), xml.scan_ways(parsed), out, REPLACE)
+    xml.malformed_files(parsed).write.mode(REPLACE).parquet(f"{out}/malformed_files")
+    bad = spark.read.parquet(f"{out}/malformed_files").count()
+    return _written_counts(spark, out, rejected | {"malformed_files": bad})
+
+
 def validated_elements_to_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The main job with validation on: valid elements stored, invalid ones quarantined."""
     out = job_dir(spark, "validated_elements_to_tables", folder)
@@ -232,6 +243,11 @@ def map_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.map_report(stored_tables(spark, folder))
 
 
+def stored_tables_report(spark: SparkSession, location: str) -> DataFrame:
+    """All fifteen report answers from the five tables stored in ``location``; nothing is written."""
+    return reports.answers(tables.read_tables(spark, location))
+
+
 def full_run(spark: SparkSession, folder: str) -> DataFrame:
     """Raw elements to CSV, CSV into typed tables (quotes stripped), then the fifteen reports."""
     return reports.map_report(loaded_tables(spark, folder))
