@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mapwrangle.operators.reports import contributor_rows, existing_ids
 from mapwrangle.operators.topk import top_k
+from mapwrangle.workspace import shared_dir
 
 
 def contributor_ranking(nodes: DataFrame, ways: DataFrame) -> DataFrame:
@@ -28,6 +29,9 @@ def contributor_ranking(nodes: DataFrame, ways: DataFrame) -> DataFrame:
         F.sum("total").alias("total"),
         F.count("user").alias("names"),
     ).withColumn("ways", F.col("total") - F.col("nodes"))
+    # Used twice below: stored once, so that the elements are read once.
+    shared_dir(nodes.sparkSession)
+    per_uid = per_uid.checkpoint()
     histogram = per_uid.groupBy("total").agg(F.count(F.lit(1)).alias("uids"))
     larger = Window.orderBy(F.col("total").desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = histogram.select("total", (F.coalesce(F.sum("uids").over(larger), F.lit(0)) + 1).alias("rank"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mapwrangle import schemas
 from mapwrangle.operators import quality, reports
@@ -18,7 +19,7 @@ from mapwrangle.plans import shaping as shaping_sql
 from mapwrangle.plans import sqltext as sql
 from mapwrangle.sources import catalog, csv, osmfiles, tables, xml
 from mapwrangle.sources.raw import read_extract_files, read_nodes, read_ways
-from mapwrangle.workspace import job_dir
+from mapwrangle.workspace import job_dir, staging_dir
 
 
 # ---------------------------------------------------------------- building blocks
@@ -38,65 +39,78 @@ def elements_to_tables_at(
     tables.write_tables(shape_all(raw_nodes, raw_ways), folder, mode)
 
 
-def _staging(folder: str) -> str:
-    """A staging folder of this run's own, so that no earlier output is ever replaced."""
-    return f"{folder.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+class MalformedFileError(ValueError):
+    """Raised when a file that is to be loaded as a whole is not well-formed XML."""
 
 
-def stage_extract_files(files: DataFrame, folder: str) -> DataFrame:
-    """Parse every extract file once and keep the parsed elements as a Parquet staging table in a
-    new folder under ``folder``, so the five tables are shaped from it without parsing any document
-    again and without the lineage back to the raw documents."""
-    spark = files.sparkSession
-    staging = _staging(folder)
+def stage_extract_files(files: DataFrame, staging: str) -> DataFrame:
+    """Parse every extract file once and keep the parsed elements as a Parquet table in the new folder
+    ``staging``, so the five tables are shaped from it without parsing any document again and without the
+    lineage back to the raw documents."""
     xml.parse_documents(files, ("node", "way")).write.parquet(staging)
-    return spark.read.parquet(staging)
+    return files.sparkSession.read.parquet(staging)
 
 
-def xml_extract_to_tables_at(files: DataFrame, folder: str, mode: str = "errorifexists") -> int:
+def xml_extract_to_tables_at(files: DataFrame, folder: str, mode: str = "errorifexists", validate: bool = False) -> dict[str, int]:
     """Shape the node and way elements of extract files into the five tables (relations skipped).
 
-    Malformed files are listed in ``<folder>/malformed_files``; returns how many there are.
+    Malformed files are listed in ``<folder>/malformed_files``. With ``validate``, invalid elements are set
+    aside as by :func:`validated_elements_to_tables_at`. Returns the rows set aside, by table.
     """
-    parsed = stage_extract_files(files, folder)
-    nodes = xml.scan_nodes(parsed).drop("file_id")
-    ways = xml.scan_ways(parsed).drop("file_id")
-    elements_to_tables_at(nodes, ways, folder, mode)
-    xml.malformed_files(parsed).write.mode(mode).parquet(f"{folder}/malformed_files")
-    return files.sparkSession.read.parquet(f"{folder}/malformed_files").count()
+    spark, aside = files.sparkSession, {}
+    with staging_dir(spark, folder) as staging:
+        parsed = stage_extract_files(files, staging)
+        nodes, ways = xml.scan_nodes(parsed), xml.scan_ways(parsed)
+        if validate:
+            aside = validated_elements_to_tables_at(nodes, ways, folder, mode)
+        else:
+            elements_to_tables_at(nodes, ways, folder, mode)
+        bad = xml.malformed_files(parsed)
+        bad.write.mode(mode).parquet(f"{folder}/malformed_files")
+        return aside | {"malformed_files": bad.count()}
 
 
 def osm_file_to_tables_at(
-    spark: SparkSession, path: str, folder: str, split_bytes: int = osmfiles.SPLIT_BYTES, mode: str = "errorifexists"
-) -> None:
-    """One large ``.osm`` file to the five tables: byte ranges are cut into elements in parallel,
-    the element texts are staged once, then parsed and shaped (relations skipped)."""
-    staging = _staging(folder)
-    osmfiles.read_large_extract(spark, path, ("node", "way"), split_bytes).write.parquet(staging)
-    elements = spark.read.parquet(staging)
-    nodes = osmfiles.parse_elements(elements, "node").drop("offset")
-    ways = osmfiles.parse_elements(elements, "way").drop("offset")
-    elements_to_tables_at(nodes, ways, folder, mode)
+    spark: SparkSession, path: str, folder: str, mode: str = "errorifexists", strict: bool = False,
+    split_bytes: int = osmfiles.SPLIT_BYTES,
+) -> dict[str, int]:
+    """One large ``.osm`` file to the five tables, read and parsed in parallel (relations skipped).
+
+    Invalid elements are set aside as by :func:`validated_elements_to_tables_at`; returns how many. With
+    ``strict`` they fail the job instead, and a file that is not well-formed always does, both before any
+    table is written.
+    """
+    with staging_dir(spark, folder) as staging:
+        parsed = stage_extract_files(osmfiles.read_large_extract(spark, path, split_bytes), staging)
+        bad = parsed.where("malformed").agg(F.min("file_id")).first()[0]
+        if bad is not None:
+            raise MalformedFileError(f"{path} is not well-formed XML after byte {bad}")
+        nodes, ways = xml.scan_nodes(parsed), xml.scan_ways(parsed)
+        if strict:
+            elements_to_tables_at(nodes, ways, folder, mode, strict)
+            return {}
+        return validated_elements_to_tables_at(nodes, ways, folder, mode)
 
 
 def validated_elements_to_tables_at(
     raw_nodes: DataFrame, raw_ways: DataFrame, folder: str, mode: str = "errorifexists"
 ) -> dict[str, int]:
     """Write the five tables from valid elements only; each invalid element row goes whole, with its
-    violations, to ``rejected_node`` or ``rejected_way``. Validation is a per-row expression, so
-    splitting valid from invalid rows costs no shuffle."""
-    good_nodes = raw_nodes.where(quality.is_valid_node())
-    good_ways = raw_ways.where(quality.is_valid_way())
-    elements_to_tables_at(good_nodes, good_ways, folder, mode)
-    spark = raw_nodes.sparkSession
-    counts = {}
-    for name, raw, valid, is_way in (
-        ("rejected_node", raw_nodes, quality.is_valid_node(), False),
-        ("rejected_way", raw_ways, quality.is_valid_way(), True),
-    ):
-        rejected = raw.where(~valid).withColumn("violations", quality.all_errors(is_way))
-        rejected.write.mode(mode).parquet(f"{folder}/{name}")
-        counts[name] = spark.read.parquet(f"{folder}/{name}").count()
+    violations, to ``rejected_node`` or ``rejected_way``. Returns how many went to each.
+
+    The elements are read and checked once and staged with their violations, and the tables are written
+    from there."""
+    spark, good, counts = raw_nodes.sparkSession, {}, {}
+    with staging_dir(spark, folder) as staging:
+        for kind, raw, valid in (("node", raw_nodes, quality.is_valid_node()), ("way", raw_ways, quality.is_valid_way())):
+            errors = F.when(~valid, quality.all_errors(kind == "way"))
+            raw.withColumn("violations", errors).write.parquet(f"{staging}/{kind}")
+            staged = spark.read.parquet(f"{staging}/{kind}")
+            good[kind] = staged.where("violations is null").select(raw.columns)
+            rejected = staged.where("violations is not null")
+            rejected.write.mode(mode).parquet(f"{folder}/rejected_{kind}")
+            counts[f"rejected_{kind}"] = rejected.count()
+        elements_to_tables_at(good["node"], good["way"], folder, mode)
     return counts
 
 
@@ -139,19 +153,25 @@ def elements_to_tables(spark: SparkSession, folder: str) -> DataFrame:
 def xml_extract_to_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Raw XML extract files to the five stored tables, malformed files set aside and counted."""
     out = job_dir(spark, "xml_extract_to_tables", folder)
-    bad = xml_extract_to_tables_at(read_extract_files(spark, folder), out, REPLACE)
-    return _written_counts(spark, out, {"malformed_files": bad})
+    aside = xml_extract_to_tables_at(read_extract_files(spark, folder), out, REPLACE)
+    return _written_counts(spark, out, aside)
 
 
 def validated_xml_extract_to_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Raw XML extract files to the five tables; invalid elements, with their file and violations, and
     malformed files are set aside."""
     out = job_dir(spark, "validated_xml_extract_to_tables", folder)
-    parsed = stage_extract_files(read_extract_files(spark, folder), out)
-    rejected = validated_elements_to_tables_at(xml.scan_nodes(parsed), xml.scan_ways(parsed), out, REPLACE)
-    xml.malformed_files(parsed).write.mode(REPLACE).parquet(f"{out}/malformed_files")
-    bad = spark.read.parquet(f"{out}/malformed_files").count()
-    return _written_counts(spark, out, rejected | {"malformed_files": bad})
+    aside = xml_extract_to_tables_at(read_extract_files(spark, folder), out, REPLACE, validate=True)
+    return _written_counts(spark, out, aside)
+
+
+def osm_file_to_tables(spark: SparkSession, path: str, target: str | None = None, strict: bool = False) -> DataFrame:
+    """One ``.osm`` file to the five tables in the new folder ``target``, by default one of the job's own;
+    rows stored and set aside, by table. With ``strict`` an invalid element fails the job instead of being
+    set aside. A file that is not well-formed always does."""
+    out = target or job_dir(spark, "osm_file_to_tables", path)
+    aside = osm_file_to_tables_at(spark, path, out, "errorifexists" if target else REPLACE, strict)
+    return _written_counts(spark, out, aside)
 
 
 def validated_elements_to_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,23 +181,19 @@ def validated_elements_to_tables(spark: SparkSession, folder: str) -> DataFrame:
     return _written_counts(spark, out, rejected)
 
 
-def _export(spark: SparkSession, folder: str, job: str) -> tuple[str, dict[str, DataFrame]]:
+def _export(spark: SparkSession, folder: str, job: str) -> tuple[str, dict[str, int]]:
     out = f"{job_dir(spark, job, folder)}/csv"
-    shaped = shape_all(read_nodes(spark, folder), read_ways(spark, folder))
-    csv.export_tables(shaped, out, REPLACE)
-    return out, shaped
+    return out, csv.export_tables(shape_all(read_nodes(spark, folder), read_ways(spark, folder)), out, REPLACE)
 
 
 def csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """The five shaped tables as CSV with headers and fixed column order; records written per table."""
-    _, shaped = _export(spark, folder, "csv_export")
-    return tables.row_counts(spark, shaped)
+    return tables.counts_frame(spark, _export(spark, folder, "csv_export")[1])
 
 
 def extract_to_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """First stage of the two-stage load: raw elements to five CSV files."""
-    _, shaped = _export(spark, folder, "extract_to_csv")
-    return tables.row_counts(spark, shaped)
+    """First stage of the two-stage load: raw elements to five CSV files; records written per table."""
+    return tables.counts_frame(spark, _export(spark, folder, "extract_to_csv")[1])
 
 
 def csv_import(spark: SparkSession, folder: str) -> DataFrame:

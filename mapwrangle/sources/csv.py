@@ -8,7 +8,7 @@ is told apart from '' by reading with a null marker that XML text can never hold
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,18 +38,25 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, schema: T.StructType, mode: str = "errorifexists") -> None:
-    """Write one table as CSV with a header, in the table's column order; ``mode="overwrite"``
-    replaces older output."""
-    df.select(*[f.name for f in schema.fields]).write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, schema: T.StructType, mode: str = "errorifexists") -> int:
+    """Write one table as CSV with a header, in the table's column order, and return how many records
+    were written; ``mode="overwrite"`` replaces older output."""
+    written = Observation()
+    rows = df.select(*[f.name for f in schema.fields]).observe(written, F.count(F.lit(1)).alias("num"))
+    rows.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+    return written.get["num"]
 
 
-def export_tables(tables: dict[str, DataFrame], folder: str, mode: str = "errorifexists") -> None:
-    """Write each of the five tables to ``<folder>/<name>``, the writes running concurrently."""
+def export_tables(tables: dict[str, DataFrame], folder: str, mode: str = "errorifexists") -> dict[str, int]:
+    """Write each of the five tables to ``<folder>/<name>``, the writes running concurrently; returns the
+    records written, by table."""
+    counts: dict[str, int] = {}
+
     def writer(name: str, df: DataFrame):
-        return lambda: write_csv(df, f"{folder.rstrip('/')}/{name}", schemas.TABLES[name], mode)
+        return lambda: counts.__setitem__(name, write_csv(df, f"{folder.rstrip('/')}/{name}", schemas.TABLES[name], mode))
 
     run_concurrently(writer(n, df) for n, df in tables.items())
+    return {n: counts[n] for n in tables}
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -21,6 +21,7 @@ from mapwrangle.functions.text import parse_long
 from mapwrangle.operators.shaping import shape_all
 from mapwrangle.sources import xml
 from mapwrangle.sources.tables import run_concurrently
+from mapwrangle.workspace import staging_dir
 
 BATCH_COLUMN = "ingest_batch"
 OUTPUTS = (*schemas.TABLE_NAMES, "malformed_files")
@@ -38,18 +39,15 @@ def read_landing_files(spark: SparkSession, folder: str, pattern: str | None = N
 
 def _write_batch(batch: DataFrame, batch_id: int, target: str) -> None:
     spark = batch.sparkSession
-    staging = f"{target}/_staging/{BATCH_COLUMN}={batch_id}"
-    xml.parse_documents(batch, ("node", "way")).write.mode("overwrite").parquet(staging)
-    parsed = spark.read.parquet(staging)
-    nodes = xml.scan_nodes(parsed).drop("file_id")
-    ways = xml.scan_ways(parsed).drop("file_id")
-    outputs = dict(shape_all(nodes, ways))
-    outputs["malformed_files"] = xml.malformed_files(parsed)
 
     def writer(name: str, df: DataFrame):
         return lambda: df.write.mode("overwrite").parquet(f"{target}/{name}/{BATCH_COLUMN}={batch_id}")
 
-    run_concurrently(writer(n, df) for n, df in outputs.items())
+    with staging_dir(spark, target) as staging:
+        xml.parse_documents(batch, ("node", "way")).write.parquet(staging)
+        parsed = spark.read.parquet(staging)
+        outputs = shape_all(xml.scan_nodes(parsed), xml.scan_ways(parsed)) | {"malformed_files": xml.malformed_files(parsed)}
+        run_concurrently(writer(n, df) for n, df in outputs.items())
 
 
 def start_ingest(files: DataFrame, target: str, checkpoint: str, available_now: bool = True):

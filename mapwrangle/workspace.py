@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -54,3 +57,14 @@ def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     if source is None:
         return base
     return f"{base}/{_digest(source)}"
+
+
+@contextmanager
+def staging_dir(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new folder of this run's own under ``folder``, removed with all it holds when the block ends."""
+    path = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)

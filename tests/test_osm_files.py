@@ -8,6 +8,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from mapwrangle.operators import quality
 from mapwrangle.operators.shaping import shape_all
 from mapwrangle.plans import jobs
 from mapwrangle.sources import osmfiles, tables, xml
@@ -62,28 +63,68 @@ def test_whole_documents_from_files(spark, extract_folder, expected):
 
 @pytest.mark.parametrize("split_bytes", [997, 8192, 1 << 20])
 def test_large_file_gives_same_rows_at_any_split(spark, extract_folder, expected, split_bytes):
-    elements = osmfiles.read_large_extract(spark, f"{extract_folder}/large.osm", split_bytes=split_bytes)
-    assert _rows(osmfiles.parse_elements(elements, "node"), "offset") == expected["node"]
-    assert _rows(osmfiles.parse_elements(elements, "way"), "offset") == expected["way"]
+    stretches = osmfiles.read_large_extract(spark, f"{extract_folder}/large.osm", split_bytes)
+    parsed = xml.parse_documents(stretches).cache()
+    assert not parsed.where("malformed").count()
+    assert _rows(xml.scan_nodes(parsed), "file_id") == expected["node"]
+    assert _rows(xml.scan_ways(parsed), "file_id") == expected["way"]
     if split_bytes == 997:
-        assert osmfiles.byte_ranges(spark, f"{extract_folder}/large.osm", split_bytes).rdd.getNumPartitions() > 100
+        assert parsed.count() > 100
+
+
+def _node(i, **changes):
+    values = {"id": i, "lat": "12.9", "lon": "77.5", "user": "a -->", "uid": "7", "version": "1", "changeset": "3", "timestamp": "2016-01-01T00:00:00Z"}
+    return "<node " + " ".join(f'{k}="{v}"' for k, v in (values | changes).items()) + "/>"
+
+
+# Made up for these tests: elements in comments, long and short, and files that are broken on purpose.
+COMMENTED = f"<osm><!-- {_node(1, user='b')} -->{_node(2)}<!-- <node id='3'> {'x' * 500} <way id='4'> -->\n{_node(5)}<way id='6'><!--</way>--><nd ref='2'/></way></osm>\n<!-- end -->"
+BROKEN = {
+    "no end": f"<osm>{_node(1)}{_node(2)}",
+    "cut off in an element": f"<osm>{_node(1)}<way id='2'><nd ref",
+    "text after the root": f"<osm>{_node(1)}</osm> more",
+    "a second root": f"<osm>{_node(1)}</osm><osm>{_node(2)}</osm>",
+    "no quote": f"<osm>{_node(1)}<node id=2/>{_node(3)}</osm>",
+    "an open comment": f"<osm>{_node(1)}<!-- {_node(2, user='b')}</osm>",
+    "empty": "",
+}
+
+
+@pytest.mark.parametrize("split_bytes", [16, 50, 333, 1 << 20])
+def test_commented_elements_do_not_count(spark, tmp_path, split_bytes):
+    (tmp_path / "a.osm").write_text(COMMENTED)
+    parsed = xml.parse_documents(osmfiles.read_large_extract(spark, f"{tmp_path}/a.osm", split_bytes)).cache()
+    assert not parsed.where("malformed").count()
+    assert sorted(r.id for r in xml.scan_nodes(parsed).collect()) == ["2", "5"]
+    assert [(r.id, r.nds) for r in xml.scan_ways(parsed).collect()] == [("6", ["2"])]
 
 
-def test_cut_off_large_file_fails(spark, extract_folder):
-    with open(f"{extract_folder}/large.osm", encoding="utf-8") as f:
-        text = f.read()
-    # Cut off mid-element on purpose for this test.
-    path = f"{extract_folder}/cut.osm"
-    with open(path, "w", encoding="utf-8") as f:
-        f.write(text[: text.rindex("<way") + 40])
-    with pytest.raises(Exception, match="cut off"):
-        osmfiles.read_large_extract(spark, path, split_bytes=4096).collect()
+@pytest.mark.parametrize("fault", BROKEN)
+def test_broken_file_is_reported_and_nothing_stored(spark, tmp_path, fault):
+    (tmp_path / "a.osm").write_text(BROKEN[fault])
+    for split_bytes in (60, 1 << 20):
+        with pytest.raises(jobs.MalformedFileError, match="not well-formed"):
+            jobs.osm_file_to_tables_at(spark, f"{tmp_path}/a.osm", f"{tmp_path}/out", split_bytes=split_bytes)
+    assert not os.path.exists(tmp_path / "out") or not os.listdir(tmp_path / "out")
 
 
 def test_large_file_to_tables(spark, extract_folder):
     out = tempfile.mkdtemp(prefix="mapwrangle-large-")
-    jobs.osm_file_to_tables_at(spark, f"{extract_folder}/large.osm", out, split_bytes=4096)
+    aside = jobs.osm_file_to_tables_at(spark, f"{extract_folder}/large.osm", out, split_bytes=4096)
     parsed = xml.parse_documents(read_extract_files(spark, data_dir("sf0.01")))
-    expected = shape_all(xml.scan_nodes(parsed).drop("file_id"), xml.scan_ways(parsed).drop("file_id"))
+    nodes, ways = xml.scan_nodes(parsed).drop("file_id"), xml.scan_ways(parsed).drop("file_id")
+    expected = shape_all(nodes.where(quality.is_valid_node()), ways.where(quality.is_valid_way()))
     for name, df in tables.read_tables(spark, out).items():
         assert _rows(df, None) == _rows(expected[name], None), name
+    assert aside == {"rejected_node": nodes.where(~quality.is_valid_node()).count(), "rejected_way": ways.where(~quality.is_valid_way()).count()}
+    assert sorted(f for f in os.listdir(out)) == sorted([*tables.schemas.TABLE_NAMES, *aside])
+
+
+def test_strict_load_of_a_file_fails_on_an_invalid_element(spark, tmp_path):
+    (tmp_path / "a.osm").write_text(f"<osm>{_node(1)}{_node('x2')}</osm>")
+    with pytest.raises(quality.ValidationError, match="'id'"):
+        jobs.osm_file_to_tables(spark, f"{tmp_path}/a.osm", f"{tmp_path}/strict", strict=True)
+    found = jobs.osm_file_to_tables(spark, f"{tmp_path}/a.osm", f"{tmp_path}/out")
+    assert {r.table_name: r.num for r in found.collect()} == {
+        "node": 1, "node_tags": 0, "way": 0, "way_nodes": 0, "way_tags": 0, "rejected_node": 1, "rejected_way": 0,
+    }
