@@ -110,7 +110,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     takes part, and its component_id is null if no row with an id is reachable through it.
     """
     prints = stored(fingerprints(docs, shingle), "fingerprints")
-    points = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "points")
-    roots = connected_components(links(points.where("node is not null"), max_bits))
-    found = points.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
+    points = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "points")
+    roots = connected_components(links(points.select(F.col("fingerprint").alias("node"), "fingerprint"), max_bits))
+    classes = points.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    found = classes.join(classes.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("fingerprint", "component_id")
     return prints.join(stored(found, "classes"), "fingerprint").select("doc_id", "fingerprint", "component_id")

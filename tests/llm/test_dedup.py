@@ -36,16 +36,19 @@ def plain_simhash(text):
     return sum(1 << k for k in range(64) if 2 * sum(h >> k & 1 for h in hashes) > len(hashes))
 
 
-def test_classes_match_brute_force(docs, texts):
-    prints = {r: plain_simhash(r[1]) for r in set(texts)}
-    with_id = sorted({(r[0], p) for r, p in prints.items() if r[0] is not None})
-    expected = roots([i for i, _ in with_id], [(i, j) for i, p in with_id for j, q in with_id if i < j and (p ^ q).bit_count() <= 2])
-    rows = near_duplicates(docs).collect()
-    assert len(rows) == len(texts)
-    for r in rows:
-        if r.doc_id is not None:
-            assert (r.fingerprint % (1 << 64), r.component_id) == (prints[next(t for t in texts if t[0] == r.doc_id)], expected[r.doc_id])
-    assert {r.component_id for r in rows if r.doc_id is None} == {100, 300}
+@pytest.mark.parametrize("without_id", [lambda i: False, lambda i: i % 3 == 0])
+def test_classes_match_brute_force(spark, texts, without_id):
+    rows = [(None if r[0] is None or without_id(r[0]) else r[0], r[1]) for r in texts]
+    prints = {text: plain_simhash(text) for _, text in rows}
+    distinct = sorted(set(prints.values()))
+    root = roots(distinct, [(p, q) for p in distinct for q in distinct if p < q and (p ^ q).bit_count() <= 2])
+    smallest = {}
+    for doc_id, text in rows:
+        if doc_id is not None:
+            smallest[root[prints[text]]] = min(doc_id, smallest.get(root[prints[text]], doc_id))
+    expected = Counter((doc_id, prints[text], smallest.get(root[prints[text]])) for doc_id, text in rows)
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.fingerprint % (1 << 64), r.component_id) for r in found) == expected
 
 
 def test_crowded_cells_lose_no_link(spark):

@@ -13,6 +13,7 @@ def test_stages_keep_columns_and_drop_copies(spark, docs, texts, tmp_path):
         kept = stage(spark, kept, str(tmp_path)).cache()
         assert kept.columns == columns
     ids = [r.doc_id for r in kept.collect()]
+    assert len(ids) - ids.count(None) == len(set(ids) - {None})
     assert 30 not in ids and 100 in ids and 101 not in ids and 300 not in ids
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.collect()} == set(ids)
