@@ -35,9 +35,16 @@ def shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
+    """Keeps the document with the smallest id of each group of near duplicates. Of its rows that are equal
+    in id and text one stays; rows without an id all stay."""
     found = near_duplicates(docs, shingle=3, max_bits=2)
-    return docs.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    ids = found.where("doc_id is not null").groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("n"))
+    other = stored(ids.where("doc_id <> first or n > 1"), "copies")
+    kept = docs.join(other, "doc_id", "left_anti").select(docs.columns)
+    repeated = other.where("doc_id = first")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(docs.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
