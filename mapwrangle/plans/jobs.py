@@ -231,9 +231,10 @@ def reload_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_extract_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Tables written from the raw element tables, then the XML extract files appended to them."""
-    out = job_dir(spark, "append_extract_load", folder)
-    elements_to_tables_at(read_nodes(spark, folder), read_ways(spark, folder), out, REPLACE)
+    """Tables written from the raw element tables, then the XML extract files appended to them. Every run
+    has a folder of its own, so that nothing is appended to an earlier run's tables."""
+    out = f"{job_dir(spark, 'append_extract_load', folder)}/{uuid.uuid4().hex}"
+    elements_to_tables_at(read_nodes(spark, folder), read_ways(spark, folder), out)
     xml_extract_to_tables_at(read_extract_files(spark, folder), out, mode="append")
     return _written_counts(spark, out)
 
