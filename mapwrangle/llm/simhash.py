@@ -112,6 +112,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     prints = stored(fingerprints(docs, shingle), "fingerprints")
     points = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "points")
     roots = connected_components(links(points.select(F.col("fingerprint").alias("node"), "fingerprint"), max_bits))
-    classes = points.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    found = classes.join(classes.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("fingerprint", "component_id")
+    linked = points.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    linked = stored(linked, "linked")
+    # Stored before the join, so that Spark can split the rows of a very large class there.
+    first = stored(linked.groupBy("root").agg(F.min("doc_id").alias("component_id")), "first-ids")
+    found = linked.join(first, "root").select("fingerprint", "component_id")
     return prints.join(stored(found, "classes"), "fingerprint").select("doc_id", "fingerprint", "component_id")
