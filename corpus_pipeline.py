@@ -30,8 +30,9 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops lines that 10 documents or more share."""
-    return _with_text(drop_repeated_lines(docs, min_docs=10, keep_first=False), docs.columns)
+    """Drops lines that 10 documents or more share, but for their first occurrence, so that one copy of a
+    text stays whole however often the text is repeated."""
+    return _with_text(drop_repeated_lines(docs, min_docs=10, keep_first=True), docs.columns)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -17,3 +17,12 @@ def test_stages_keep_columns_and_drop_copies(spark, docs, texts, tmp_path):
     assert 30 not in ids and 100 in ids and 101 not in ids and 300 not in ids
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.collect()} == set(ids)
+
+
+def test_one_copy_of_a_common_text_is_packed_with_its_text(spark, texts, tmp_path):
+    text = next(t[1] for t in texts if t[0] == 100)
+    docs = spark.createDataFrame([(i, text, len(text)) for i in range(1, 13)], "doc_id long, text string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").sum("length").collect()
+    assert max(tokens for _, tokens in packed) > len(text.split())
