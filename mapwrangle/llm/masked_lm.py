@@ -1,8 +1,10 @@
 """Scoring documents by masked pseudo-likelihood.
 
 A small network predicts every word from the two words on each side. A document's score is the sum of the
-log-probabilities that its words get this way. The words are the most frequent ones of the whole corpus;
-each of the others stands for one of a fixed number of groups.
+log-probabilities that its words get this way. The network knows the most frequent words of the whole corpus
+by themselves; each of the others belongs to one of a fixed number of groups. A word's probability is that of
+its group times the word's share of the group's occurrences. The counts of all words are a table that grows
+with the corpus, and documents get the shares by a join.
 
 Training takes the whole corpus once, in rounds: in each, every partition trains a copy on its share of the
 documents with numpy, and the copies are averaged. Sums of copies are formed on the executors first.
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapwrangle.llm.decontamination import words
+from mapwrangle.llm.storage import stored
 
 SIDES = (-2, -1, 1, 2)
 GAP = max(SIDES)
@@ -31,6 +34,7 @@ RARE = 256
 COMMON = GROUPS * GROUPS - RARE - 1
 SIZE = 16
 COUNTED = 200_000
+SCORED = 1000  # texts scored at a time
 
 
 class Vocabulary(dict):
@@ -39,9 +43,8 @@ class Vocabulary(dict):
     def __missing__(self, word: bytes) -> int:
         return 1 + COMMON + zlib.crc32(word) % RARE
 
-    def numbers(self, texts) -> tuple[np.ndarray, np.ndarray]:
-        """The texts' word numbers in one row, with ends between them, and each text's word count."""
-        found = [words(t) for t in texts]
+    def numbers(self, found: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+        """The word numbers of texts, given as words, in one row with ends between them, and each text's word count."""
         row = np.zeros(sum(map(len, found)) + GAP * (len(found) + 1), np.int64)
         at = GAP
         for w in found:
@@ -128,8 +131,8 @@ def _places(counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) + np.repeat(GAP * np.arange(1, len(counts) + 1), counts)
 
 
-def vocabulary(texts: DataFrame) -> Vocabulary:
-    """The most frequent words over all rows of ``texts(text)``, in order; ties go by the word."""
+def word_counts(texts: DataFrame) -> DataFrame:
+    """``(word, n)`` for every word over all rows of ``texts(text)``."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter = Counter()
@@ -141,10 +144,24 @@ def vocabulary(texts: DataFrame) -> Vocabulary:
                     seen.clear()
         yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
 
-    top = texts.mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(COMMON)
+    return stored(texts.mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+
+
+def vocabulary(counts: DataFrame) -> Vocabulary:
+    """The most frequent words of ``counts(word, n)``, in order; ties go by the word."""
+    top = counts.orderBy(F.desc("n"), "word").limit(COMMON)
     return Vocabulary({bytes(r.word): i for i, r in enumerate(top.collect(), 1)})
 
 
+def log_shares(counts: DataFrame, known: Vocabulary) -> DataFrame:
+    """``(word, log_share)`` for every word of ``counts(word, n)`` that is not in ``known``: the logarithm of
+    its share of the occurrences of its group."""
+    common = counts.sparkSession.createDataFrame([(w,) for w in known], "word binary")
+    rare = counts.join(F.broadcast(common), "word", "left_anti").withColumn("group", F.crc32("word") % RARE)
+    totals = rare.groupBy("group").agg(F.sum("n").alias("total"))
+    return rare.join(F.broadcast(totals), "group").select("word", F.log(F.col("n") / F.col("total")).alias("log_share"))
+
+
 def train(texts: DataFrame, known: Vocabulary, rounds: int = 4) -> WindowNetwork:
     """The network after one pass over all rows of ``texts(text, share)``; ``share`` is a row's round."""
     network = WindowNetwork.new()
@@ -155,7 +172,7 @@ def train(texts: DataFrame, known: Vocabulary, rounds: int = 4) -> WindowNetwork
             own = start.filled(np.concatenate([a.ravel() for a in start.arrays()]))
             pace, n = [np.zeros_like(a) for a in own.arrays()], 0
             for frame in frames:
-                row, counts = known.numbers(frame["text"])
+                row, counts = known.numbers([words(t) for t in frame["text"]])
                 own.train(row, _places(counts), pace)
                 n += int(counts.sum())
             if n:
@@ -186,17 +203,29 @@ def score_documents(docs: DataFrame, rounds: int = 4) -> DataFrame:
     null mean. Repeated rows are scored, and learned from, each by itself.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    known = vocabulary(texts.select("text"))
+    counts = word_counts(texts.select("text"))
+    known = vocabulary(counts)
     share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(rounds)).alias("share")
     network = train(texts.where("text is not null").select("text", share), known, rounds)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, counts = known.numbers(batch.column(1).to_pylist())
-            ends = np.r_[0, np.cumsum(counts)]
-            total = np.r_[0, np.cumsum(network.log_probabilities(row, _places(counts)))]
-            columns = [batch.column(0), pa.array(counts), pa.array(total[ends[1:]] - total[ends[:-1]])]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "log_likelihood"])
-
-    scored = texts.mapInArrow(score, "doc_id long, n_tokens long, log_likelihood double")
-    return scored.withColumn("mean_log_likelihood", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))
+            for i in range(0, len(batch), SCORED):
+                part = batch.slice(i, SCORED)
+                found = [words(t) for t in part.column(1).to_pylist()]
+                row, n_words = known.numbers(found)
+                ends = np.r_[0, np.cumsum(n_words)]
+                total = np.r_[0, np.cumsum(network.log_probabilities(row, _places(n_words)))]
+                rare = [Counter(w for w in f if w not in known) for f in found]
+                columns = [part.column(0), pa.array(n_words), pa.array(total[ends[1:]] - total[ends[:-1]])]
+                columns += [pa.array([list(r) for r in rare], pa.list_(pa.binary())), pa.array([list(r.values()) for r in rare], pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "by_group", "words", "times"])
+
+    schema = "doc_id long, n_tokens long, by_group double, words array<binary>, times array<long>"
+    # Stored with their numbers, so that these stay the same when a task runs again.
+    scored = stored(texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scored")
+    rare = scored.select("row", F.explode(F.arrays_zip("words", "times")).alias("w")).select("row", "w.words", "w.times").withColumnRenamed("words", "word")
+    within = rare.join(log_shares(counts, known), "word").groupBy("row").agg(F.sum(F.col("times") * F.col("log_share")).alias("within"))
+    whole = scored.select("row", "doc_id", "n_tokens", "by_group").join(within, "row", "left")
+    whole = whole.select("doc_id", "n_tokens", (F.col("by_group") + F.coalesce("within", F.lit(0.0))).alias("log_likelihood"))
+    return whole.withColumn("mean_log_likelihood", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))

@@ -1,8 +1,10 @@
 """Trained models: held-out accuracy on invented text, and defined results for odd rows."""
 
 import random
+import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from mapwrangle.llm import language_id, masked_lm, toxicity
@@ -76,6 +78,15 @@ def test_likelihood_prefers_ordered_text(spark):
     assert [(score[i].n_tokens, score[i].log_likelihood, score[i].mean_log_likelihood) for i in (5000, 5001)] == [(0, 0.0, None)] * 2
 
 
+def test_every_word_has_its_own_probability(spark):
+    # Made-up words: 800 frequent ones, then two of one group of rare words, one seen more often than the other.
+    often, *others = [w for w in (f"rare{i}" for i in range(5000)) if zlib.crc32(w.encode()) % masked_lm.RARE == 7][:3]
+    rows = [(i, " ".join(f"w{(i + k) % 800}" for k in range(800))) for i in range(8)]
+    rows += [(100, f"w1 w2 {often} w3 w4"), (101, f"w1 w2 {others[0]} w3 w4"), (102, f"{often} {often} {others[1]}")]
+    score = {r.doc_id: r.log_likelihood for r in masked_lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert score[100] - score[101] == pytest.approx(np.log(3))
+
+
 def test_gradient_lowers_the_loss():
     rng = np.random.default_rng(1)
     row = np.r_[[0, 0], np.tile(rng.integers(1, 1000, 7), 300), [0, 0]]
