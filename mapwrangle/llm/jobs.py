@@ -43,7 +43,7 @@ def line_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def size_bounded_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard; none holds over 16 MiB of text."""
-    return sharding.assign_shards(_table(spark, folder, "documents"), max_bytes=16 << 20).withColumnRenamed("key", "doc_id")
+    return sharding.assign_shards(_table(spark, folder, "documents"), max_bytes=16 << 20).drop("doc").withColumnRenamed("key", "doc_id")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

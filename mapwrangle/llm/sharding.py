@@ -23,7 +23,8 @@ CELLS = 64
 
 
 def assign_shards(docs: DataFrame, max_bytes: int, key: str = "doc_id", content: str = "text") -> DataFrame:
-    """``(key, shard, n_bytes, shard_bytes)`` for every row of ``docs``.
+    """``(key, doc, shard, n_bytes, shard_bytes)`` for every row of ``docs``; ``doc`` is the whole row as a
+    struct, so that the shards can be written from the result.
 
     ``shard`` is the string of leading hash bits; it is empty if everything fits one shard. No shard has
     more than ``max_bytes`` of ``content`` in UTF-8, but for single rows that do by themselves. A null
@@ -31,7 +32,7 @@ def assign_shards(docs: DataFrame, max_bytes: int, key: str = "doc_id", content:
     the key's own bits are used up, bits drawn for each row follow.
     """
     row = (F.coalesce(F.octet_length(content), F.lit(0)).cast("long").alias("n_bytes"), F.xxhash64(F.col(key)).alias("h"), F.xxhash64(F.monotonically_increasing_id()).alias("own"))
-    rows = stored(docs.select(F.col(key).alias("key"), *row), "rows")
+    rows = stored(docs.select(F.col(key).alias("key"), F.struct("*").alias("doc"), *row), "rows")
     total = rows.agg(F.sum("n_bytes")).first()[0] or 0
     width = min(20, math.ceil(math.log2(max(1, total / max_bytes) * CELLS)))
     done, rest = [], rows.withColumn("shard", F.lit(""))
@@ -39,10 +40,10 @@ def assign_shards(docs: DataFrame, max_bytes: int, key: str = "doc_id", content:
         rest = rest.withColumn("cell", F.shiftrightunsigned(F.shiftleft(F.col(bits), used), 64 - width))
         directory = stored(_directory(rest, width, max_bytes), "directory")
         found = rest.join(directory, ["shard", "cell"])
-        done.append(found.where("fits").select("key", F.concat("shard", "bits").alias("shard"), "n_bytes", "shard_bytes"))
+        done.append(found.where("fits").select("key", "doc", F.concat("shard", "bits").alias("shard"), "n_bytes", "shard_bytes"))
         if directory.where("not fits").isEmpty():
             break
-        rest = found.where("not fits").select("key", "n_bytes", "h", "own", F.concat("shard", "bits").alias("shard"))
+        rest = found.where("not fits").select("key", "doc", "n_bytes", "h", "own", F.concat("shard", "bits").alias("shard"))
     return reduce(DataFrame.union, done)
 
 

@@ -95,5 +95,15 @@ def test_rows_of_one_key_split_when_too_many(spark):
     assert len(rows) == 400 and max(r.shard_bytes for r in rows) <= 1000
 
 
+def test_shards_hold_the_whole_rows(spark):
+    docs = [(i, f"text {i} " * 10, "web") for i in range(300)]
+    rows = assign_shards(spark.createDataFrame(docs, "doc_id long, text string, source string"), 1000, key="source").collect()
+    assert sorted(tuple(r.doc) for r in rows) == docs
+    held = Counter()
+    for r in rows:
+        held[r.shard] += len(r.doc.text)
+    assert len(held) > 1 and all(held[r.shard] == r.shard_bytes <= 1000 for r in rows)
+
+
 def test_empty_tables(docs):
     assert clean_lines(docs.limit(0)).count() == assign_shards(docs.limit(0), 10).count() == 0
