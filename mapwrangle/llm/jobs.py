@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapwrangle.llm import decontamination, language_id, line_dedup, masked_lm, packing, quality_rules, sharding, simhash, storage, toxicity, warc
+from mapwrangle.llm import decontamination, exact_dedup, language_id, line_dedup, masked_lm, packing, phrases, quality_rules, sharding, simhash, storage, toxicity, warc, whitening
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +80,35 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = storage.new_folder(spark, "warc")
     warc.write_archives(_table(spark, folder, "pages"), path, max_bytes=16 << 20)
     return warc.read_archives(spark, path).drop("url", "html")
+
+
+def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of equal texts and the document that stays of it."""
+    found = exact_dedup.exact_duplicates(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc.doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two to four words in each language's documents."""
+    return phrases.collocations(_table(spark, folder, "documents"), least=30, top=2000)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 16 whitened components of each embedding, in steps of 1/64, with the fit's quality beside them.
+
+    The fit takes each distinct vector once. ``deviation``, the squared distance from the mean times n squared,
+    is exact; it is null beyond 64 bits."""
+    step = lambda c: F.floor(c.cast("double") * 64) + 1_000_000
+    rows = whitening.usable(_table(spark, folder, "embeddings"), "embedding", below=1e17).select("vec_id", F.transform("embedding", step).alias("x"))
+    distinct = storage.stored(rows.select("x").distinct(), "distinct-vectors")
+    fitted = whitening.fit(distinct, components=16)
+    error = whitening.identity_error(distinct, fitted)
+    square = lambda d: F.try_multiply(d, d)
+    distances = F.transform(F.zip_with("x", F.lit(fitted.sums).cast("array<bigint>"), lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(fitted.n).cast("bigint")), s)), square)
+    deviation = F.aggregate(distances, F.lit(0).cast("bigint"), F.try_add)
+    shares = F.lit([float(v / fitted.total_variance) for v in fitted.variances]).cast("array<double>")
+    found = rows.select("vec_id", deviation.alias("deviation"), F.posexplode(fitted.apply(F.col("x"))).alias("place", "whitened"))
+    return found.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("bigint").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
