@@ -103,11 +103,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     distinct = storage.stored(rows.select("x").distinct(), "distinct-vectors")
     fitted = whitening.fit(distinct, components=16)
     error = whitening.identity_error(distinct, fitted)
-    square = lambda d: F.try_multiply(d, d)
-    distances = F.transform(F.zip_with("x", F.lit(fitted.sums).cast("array<bigint>"), lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(fitted.n).cast("bigint")), s)), square)
-    deviation = F.aggregate(distances, F.lit(0).cast("bigint"), F.try_add)
     shares = F.lit([float(v / fitted.total_variance) for v in fitted.variances]).cast("array<double>")
-    found = rows.select("vec_id", deviation.alias("deviation"), F.posexplode(fitted.apply(F.col("x"))).alias("place", "whitened"))
+    found = rows.select("vec_id", fitted.squared_deviation(F.col("x")).alias("deviation"), F.posexplode(fitted.apply(F.col("x"))).alias("place", "whitened"))
     return found.select(
         "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("bigint").alias("n"), "deviation", "whitened",
         F.get(shares, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"),

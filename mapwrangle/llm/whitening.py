@@ -48,6 +48,19 @@ class Whitening:
         return project(vector)
 
 
+    def squared_deviation(self, vector: Column) -> Column:
+        """The squared distance of a vector of integers from the mean, times n squared: exact, or null beyond 64 bits."""
+        n, sums = self.n, np.array(self.sums, np.int64)
+
+        @F.arrow_udf("long")
+        def squares(vectors: pa.Array) -> pa.Array:
+            away = n * vectors.flatten().to_numpy().reshape(len(vectors), -1) - sums
+            fits = (away.astype(np.float64) ** 2).sum(1) < 2.0**63 * (1 - 1e-9)
+            return pa.array((away * away).sum(1), mask=~fits)
+
+        return squares(vector)
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
 
