@@ -42,7 +42,7 @@ class Whitening:
 
         @F.arrow_udf("array<double>")
         def project(vectors: pa.Array) -> pa.Array:
-            out = (_matrix(vectors) - mean) @ scaled
+            out = (_matrix(vectors, len(mean)) - mean) @ scaled
             return pa.ListArray.from_arrays(pa.array(np.arange(len(out) + 1, dtype=np.int32) * out.shape[1]), pa.array(out.ravel()))
 
         return project(vector)
@@ -54,15 +54,15 @@ class Whitening:
 
         @F.arrow_udf("long")
         def squares(vectors: pa.Array) -> pa.Array:
-            away = n * vectors.flatten().to_numpy().reshape(len(vectors), -1) - sums
+            away = n * vectors.flatten().to_numpy().reshape(-1, len(sums)) - sums
             fits = (away.astype(np.float64) ** 2).sum(1) < 2.0**63 * (1 - 1e-9)
             return pa.array((away * away).sum(1), mask=~fits)
 
         return squares(vector)
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
+def _matrix(vectors: pa.Array, length: int) -> np.ndarray:
+    return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, length)
 
 
 def refine(a: np.ndarray, x: np.ndarray, steps: int = 8) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +115,7 @@ def covariance(vectors: DataFrame, n: int, mean: np.ndarray) -> np.ndarray:
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((d, d))
         for batch in batches:
-            centred = _matrix(batch.column(0)) - mean
+            centred = _matrix(batch.column(0), d) - mean
             total += centred.T @ centred
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
 
