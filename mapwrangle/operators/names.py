@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mapwrangle.functions.streets import clean_street_name_corrected
 from mapwrangle.functions.text import parse_long, trim_text
+from mapwrangle.workspace import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -45,9 +46,8 @@ def local_name_suggestions(raw_nodes: DataFrame, raw_ways: DataFrame, language:
     return found.select("kind", "id", "name", F.col("best.local").alias("suggestion"), F.coalesce(-F.col("best.n"), F.lit(0)).cast("bigint").alias("votes"))
 
 
-def address_street_check(raw_nodes: DataFrame, raw_ways: DataFrame) -> DataFrame:
-    """``street, addresses, roads``: how many elements have an address in each street, and how many
-    mapped roads bear its name. Both are compared after the corrected street cleaning, in lower case."""
+def _named_streets(raw_nodes: DataFrame, raw_ways: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(street, addresses)`` over all elements with an address, and ``(street, roads)`` over mapped roads."""
     current = current_tags(raw_nodes, raw_ways)
 
     def streets(rows: DataFrame, key: str, num: str) -> DataFrame:
@@ -57,5 +57,32 @@ def address_street_check(raw_nodes: DataFrame, raw_ways: DataFrame) -> DataFrame
         return each.groupBy("street").agg(F.count("*").alias(num))
 
     roads = current.where((F.col("kind") == "way") & F.exists("tags", lambda t: t["k"] == "highway"))
-    both = streets(current, "addr:street", "addresses").join(streets(roads, "name", "roads"), "street", "left")
+    return streets(current, "addr:street", "addresses"), streets(roads, "name", "roads")
+
+
+def address_street_check(raw_nodes: DataFrame, raw_ways: DataFrame) -> DataFrame:
+    """``street, addresses, roads``: how many elements have an address in each street, and how many
+    mapped roads bear its name. Both are compared after the corrected street cleaning, in lower case."""
+    addresses, roads = _named_streets(raw_nodes, raw_ways)
+    both = addresses.join(roads, "street", "left")
     return both.select("street", "addresses", F.coalesce("roads", F.lit(0)).cast("bigint").alias("roads"))
+
+
+def misspelt_streets(raw_nodes: DataFrame, raw_ways: DataFrame) -> DataFrame:
+    """``street, suggestion, addresses, roads``: streets in addresses that no mapped road is named after, with the
+    road names that differ in one character. A street with other digits is another street, not a misspelt one.
+
+    Names that differ in one character are equal once one is deleted from each, or from the longer. So every name
+    is entered in an index under its digits and what each such deletion leaves, and only names that share an entry
+    are compared."""
+    addresses, roads = (stored(rows, "streets") for rows in _named_streets(raw_nodes, raw_ways))
+
+    def entries(rows: DataFrame) -> DataFrame:
+        name = F.col("street")
+        left = F.transform(F.sequence(F.lit(1), F.length(name)), lambda i: F.xxhash64(F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name)))))
+        return rows.select("street", F.regexp_replace(name, "[^0-9]", "").alias("digits"), F.explode(F.array_union(F.array(F.xxhash64(name)), left)).alias("entry"))
+
+    unknown = addresses.join(roads, "street", "left_anti")
+    pairs = entries(unknown).join(entries(roads).withColumnRenamed("street", "suggestion"), ["digits", "entry"]).select("street", "suggestion").distinct()
+    near = pairs.where(F.levenshtein("street", "suggestion", 1) == 1)
+    return near.join(addresses, "street").join(roads.withColumnRenamed("street", "suggestion"), "suggestion").select("street", "suggestion", "addresses", "roads")

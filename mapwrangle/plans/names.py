@@ -18,6 +18,11 @@ def address_street_check(spark: SparkSession, folder: str) -> DataFrame:
     return names.address_street_check(read_nodes(spark, folder), read_ways(spark, folder))
 
 
+def misspelt_streets(spark: SparkSession, folder: str) -> DataFrame:
+    """Streets in addresses that match no mapped road, with the road names they nearly match."""
+    return names.misspelt_streets(read_nodes(spark, folder), read_ways(spark, folder))
+
+
 def stale_elements(spark: SparkSession, folder: str) -> DataFrame:
     """Elements last edited before 2014, to survey again."""
     elements = {"node": read_nodes(spark, folder), "way": read_ways(spark, folder), "relation": read_relations(spark, folder)}

@@ -64,6 +64,9 @@ def load_tables(
     create_tables(spark, database, buckets)
     for name, schema in schemas.TABLES.items():
         rows = unquote(read_csv(spark, f"{csv_folder.rstrip('/')}/{name}", schema))
+        if buckets:
+            # Dealt as the buckets are, so that each bucket's rows come from one task, in one file.
+            rows = rows.repartition(buckets, schemas.BUCKET_KEYS[name])
         writer = rows.write.mode("overwrite" if replace else "append")
         if replace:
             writer.insertInto(f"`{database}`.`{name}`", overwrite=True)

@@ -6,6 +6,8 @@ from mapwrangle.operators.reports import answers
 from mapwrangle.operators.shaping import shape_all
 from mapwrangle.plans import jobs
 from mapwrangle.sources import tables
+from mapwrangle.sources.raw import read_nodes, read_ways
+from tests.conftest import data_dir
 
 
 def _node(i, tags, version="1", ts="2016-01-01T00:00:00Z"):
@@ -37,6 +39,40 @@ def test_streets_in_addresses_and_roads(spark):
     assert {tuple(r) for r in rows} == {("5th main road", 2, 1), ("elm road", 1, 0)}
 
 
+def _one_character_apart(a, b):
+    if abs(len(a) - len(b)) > 1 or a == b:
+        return False
+    short, long = sorted((a, b), key=len)
+    i = next((i for i, c in enumerate(short) if c != long[i]), len(short))
+    return short[i + (len(short) == len(long)) :] == long[i + 1 :]
+
+
+def _misspelt(checked, roads):
+    digits = lambda s: [c for c in s if c in "0123456789"]
+    return {(r.street, name, r.addresses, n) for r in checked if not r.roads for name, n in roads.items() if _one_character_apart(r.street, name) and digits(r.street) == digits(name)}
+
+
+def test_misspelt_streets_of_an_extract(spark):
+    folder = data_dir("sf0.01")
+    raw = read_nodes(spark, folder), read_ways(spark, folder)
+    checked, roads = names.address_street_check(*raw).collect(), {r.street: r.roads for r in names._named_streets(*raw)[1].collect()}
+    found = names.misspelt_streets(*raw).collect()
+    assert {tuple(r) for r in found} == _misspelt(checked, roads) and len(found) == len(set(found))
+
+
+def test_misspelt_streets(spark):
+    roads = ["Elm Road", "5th Main Road", "Ünter Road", "ab", "x", "Elms Road", "aab"]
+    streets = ["Elm Road", "Elmm Road", "Elt Road", "6th Main Road", "5th Maim Road", "Unter Road", "ba", "b", "a😀b", "Em Rooad", "y", ""]
+    nodes = [_node(str(i), [("addr:street", s)]) for i, s in enumerate(streets * 2)]
+    ways = [_way(str(i), [("name", s), ("highway", "x")]) for i, s in enumerate(roads)]
+    found = names.misspelt_streets(*_frames(spark, nodes, ways)).collect()
+    assert sorted((r.street, r.suggestion) for r in found) == sorted([
+        ("elmm road", "elm road"), ("elmm road", "elms road"), ("elt road", "elm road"), ("5th maim road", "5th main road"), ("unter road", "Ünter road"),
+        ("b", "ab"), ("b", "x"), ("a😀b", "ab"), ("a😀b", "aab"), ("y", "x"),
+    ])
+    assert {(r.addresses, r.roads) for r in found} == {(2, 1)}
+
+
 def test_stale_elements_go_by_the_highest_version(spark):
     nodes = [
         _node("1", None, "2", " 2013-12-31T23:59:59Z "), _node("1", None, "10", "2014-01-01T00:00:00Z"), _node("2", None, " 3", "2010-05-05T10:00:00Z"), _node("2", None, "3", "2011-05-05T10:00:00Z"),

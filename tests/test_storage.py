@@ -82,6 +82,7 @@ def test_bucketed_tables_aggregate_without_shuffle(spark, shaped, scratch):
     catalog.create_database(spark, database, f"{scratch}/{database}.db")
     catalog.load_tables(spark, f"{scratch}/csv", database, buckets=4)
     catalog.load_tables(spark, f"{scratch}/csv", database, replace=True, buckets=4)
+    assert all(len(t.inputFiles()) <= 4 for t in catalog.read_tables(spark, database).values())
     loaded = catalog.read_tables(spark, database)
     for name, df in loaded.items():
         assert df.count() == shaped[name].count(), name
