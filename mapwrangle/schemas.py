@@ -44,6 +44,15 @@ EXTRACT_FILES = T.StructType(
     ]
 )
 
+_POINT = T.StructType([T.StructField("lat", T.DoubleType()), T.StructField("lon", T.DoubleType())])
+BOUNDARY = T.StructType(
+    [
+        T.StructField("relation_id", T.LongType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("members", T.ArrayType(T.StructType(_strings(["role"]) + [T.StructField("points", T.ArrayType(_POINT))]))),
+    ]
+)
+
 # The five stored tables, in their fixed column order (also the CSV column order).
 NODE = T.StructType(
     [

@@ -33,3 +33,8 @@ def read_relations(spark: SparkSession, folder: str) -> DataFrame:
 def read_extract_files(spark: SparkSession, folder: str) -> DataFrame:
     """Raw XML extract files, one row per file (``osm_extract_files``)."""
     return _read(spark, folder, "osm_extract_files", schemas.EXTRACT_FILES)
+
+
+def read_boundaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Local areas with the lines of their outlines (``osm_boundary``)."""
+    return _read(spark, folder, "osm_boundary", schemas.BOUNDARY)
