@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import partial
@@ -20,6 +21,8 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
+from tokenizers import Tokenizer
 
 from mapwrangle.llm.storage import stored
 
@@ -29,8 +32,12 @@ END = np.zeros(1, "<u4").tobytes()
 ISLAND = 4096
 #: Stands for a missing id, since pandas would turn a column with nulls into floats.
 NO_ID = -(1 << 63)
-KEPT_WORDS = 400_000
+#: Words kept with their tokens: how many, and of how many characters at most.
+KEPT_WORDS, KEPT_LENGTH = 400_000, 40
+#: ``tiktoken`` fails on much longer runs of white space; texts that have one go through ``tokenizers``.
+LONG_BLANK = 100_000
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
+IDS = "ids binary"
 
 
 class _SpaceBeside(Exception):
@@ -47,8 +54,14 @@ class TokenIds(dict):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.whole_file, self.whole = f"{os.path.splitext(path)[0]}.json", None
 
     def encode(self, text: str) -> bytes:
+        if len(text) > LONG_BLANK and any(m.end() - m.start() > LONG_BLANK for m in re.finditer(r"\s+", text)):
+            if self.whole is None:
+                self.whole = Tokenizer.from_file(self.whole_file)
+                self.whole.encode_special_tokens = True
+            return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
@@ -56,7 +69,9 @@ class TokenIds(dict):
             raise _SpaceBeside
         if len(self) >= KEPT_WORDS:
             self.clear()
-        ids = self[word] = self.encode(" " + word)
+        ids = self.encode(" " + word)
+        if len(word) <= KEPT_LENGTH:
+            self[word] = ids
         return ids
 
     def of(self, text: str) -> bytes:
@@ -72,7 +87,7 @@ class TokenIds(dict):
 _loaded: dict[str, TokenIds] = {}
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], vocabulary: str, capacity: int) -> Iterator[pa.RecordBatch]:
+def _pieces(batches: Iterator[pa.RecordBatch], vocabulary: str, capacity: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
     tokens = _loaded.get(vocabulary) or _loaded.setdefault(vocabulary, TokenIds(vocabulary))
     for batch in batches:
         rows = []
@@ -80,15 +95,20 @@ def _pieces(batches: Iterator[pa.RecordBatch], vocabulary: str, capacity: int) -
             ids = tokens.of(text.as_py() or "") + END
             n = len(ids) // 4
             cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
-            rows += [(doc_id, i, a, b - a, zlib.crc32(memoryview(ids)[4 * a : 4 * b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-        types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, types)], ["doc_id", "piece", "start", "length", "ids_crc32"])
+            for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                part = memoryview(ids)[4 * a : 4 * b]
+                rows.append((doc_id, i, a, b - a, zlib.crc32(part), part if with_ids else None))
+        types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, types)]
+        names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
+        yield pa.RecordBatch.from_arrays(columns[: 5 + with_ids], names[: 5 + with_ids])
 
 
-def token_pieces(docs: DataFrame, vocabulary: str, capacity: int) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, with_ids: bool = False) -> DataFrame:
     """The documents of ``docs(doc_id, text)`` as token ids with a closing 0, cut where they are longer than
-    ``capacity``: all pieces but the first are full. A null text is an empty one."""
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text").mapInArrow(partial(_pieces, vocabulary=vocabulary, capacity=capacity), PIECE)
+    ``capacity``: all pieces but the first are full. A null text is an empty one. ``with_ids`` adds the ids, as
+    little-endian 32-bit numbers."""
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text").mapInArrow(partial(_pieces, vocabulary=vocabulary, capacity=capacity, with_ids=with_ids), f"{PIECE}, {IDS}" if with_ids else PIECE)
 
 
 def best_fit(order: list[int], lengths: list[int], bins: list[list[int]], capacity: int) -> list[list[int]]:
@@ -164,7 +184,7 @@ def evolve(lengths: list[int], capacity: int, start: list[list[int]] | None = No
     return max(packings, key=quality)
 
 
-PACKED = f"{PIECE}, island long, sequence_id long, offset long"
+PACKED = f"{PIECE}, key long, island long, sequence_id long, offset long"
 
 
 def _epoch(pieces: pd.DataFrame, patterns: pd.DataFrame | None, capacity: int) -> pd.DataFrame:
@@ -181,18 +201,20 @@ def _epoch(pieces: pd.DataFrame, patterns: pd.DataFrame | None, capacity: int) -
     return pieces.assign(sequence_id=sequence, offset=offset)
 
 
-def pack(docs: DataFrame, vocabulary: str | None = None, capacity: int = 2048, epochs: int = 2, migrants: int = 32) -> DataFrame:
+def pack(docs: DataFrame, vocabulary: str | None = None, capacity: int = 2048, epochs: int = 2, migrants: int = 32, with_ids: bool = False) -> DataFrame:
     """A row per piece of the documents of ``docs(doc_id, text)``: ``doc_id, piece, start, length,
     ids_crc32, island, sequence_id, offset``.
 
     ``vocabulary`` is a file of byte-level BPE ranks, by default ``byte_bpe_50k.tiktoken`` in the folder that
     TOKENIZER_DIR names. Sequences hold at most ``capacity`` tokens without gaps. Repeated rows and equal
-    ids are packed as documents of their own.
+    ids are packed as documents of their own. ``with_ids`` adds the pieces' token ids as arrays, ``ids``.
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = stored(token_pieces(docs, vocabulary, capacity), "pieces")
+    # Stored with keys, so that these stay the same when a task runs again.
+    whole = stored(token_pieces(docs, vocabulary, capacity, with_ids).withColumn("key", F.monotonically_increasing_id()), "pieces")
+    pieces = whole.drop("ids")
     islands = max(1, round(pieces.count() / ISLAND))
-    dealt = pieces.withColumn("island", F.pmod(F.xxhash64("doc_id", "piece", F.monotonically_increasing_id()), F.lit(islands)))
+    dealt = pieces.withColumn("island", F.pmod(F.xxhash64("doc_id", "piece", "key"), F.lit(islands)))
     packed = dealt.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")})
     packed = packed.groupBy("island").applyInPandas(lambda p: _epoch(p, None, capacity), PACKED)
     best = Window.partitionBy("island").orderBy(F.desc("filled"), "sequence_id")
@@ -202,7 +224,17 @@ def pack(docs: DataFrame, vocabulary: str | None = None, capacity: int = 2048, e
         elite = bins.where(F.size("pattern") > 1).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= migrants)
         moved = elite.select(F.pmod(F.col("island") + 1, F.lit(islands)).alias("island"), "rank", "pattern")
         packed = packed.groupBy("island").cogroup(moved.groupBy("island")).applyInPandas(partial(_next_epoch, capacity=capacity), PACKED)
-    return packed.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
+    if with_ids:
+        packed = packed.join(whole.select("key", _numbers("ids").alias("ids")), "key")
+    return packed.drop("key").withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
+
+
+@F.arrow_udf(ArrayType(IntegerType()))
+def _numbers(ids: pa.Array) -> pa.Array:
+    """Arrays of the 32-bit numbers that each value holds."""
+    ends = np.r_[0, np.cumsum([len(v.as_buffer()) // 4 for v in ids], dtype=np.int32)].astype(np.int32)
+    joined = b"".join(v.as_buffer() for v in ids)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(joined, "<i4")))
 
 
 def _next_epoch(pieces: pd.DataFrame, patterns: pd.DataFrame, capacity: int) -> pd.DataFrame:

@@ -64,6 +64,18 @@ def test_sequences_hold_every_token_once(docs, texts, capacity):
     assert rows.sequence_id.nunique() <= 1.02 * -(-rows.length.sum() // capacity) + 1
 
 
+def test_texts_without_words_or_without_blanks(spark):
+    rng = np.random.default_rng(3)
+    texts = [" " * 1_000_000, "\n" * 1_000_000, f"Some words {' ' * 300_000}\t go on.", "".join(chr(c) for c in rng.integers(0x4E00, 0x5000, 20_000)), "x" * 50_000, "<|endoftext|>" + " " * 200_000]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    rows = pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), with_ids=True).orderBy("doc_id", "piece").collect()
+    for i, text in enumerate(texts):
+        pieces = [r for r in rows if r.doc_id == i]
+        assert [t for r in pieces for t in r.ids] == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+        assert all(len(r.ids) == r.length and zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32 for r in pieces)
+
+
 def test_evolution_never_loses_items_and_helps():
     lengths = np.random.default_rng(1).integers(300, 1100, 600).tolist()
     plain, evolved = evolve(lengths, 2048, children=0), evolve(lengths, 2048, patterns=[[1024, 1024], lengths[:2]], children=20)
