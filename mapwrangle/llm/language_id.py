@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Candidates for letters: numerals such as a half or a Roman eight are among them.
 LETTER = re.compile(r"[^\W\d_]")
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -24,6 +25,10 @@ FILTERS = 16
 UNDETERMINED = "und"
 
 
+def has_letter(text: str) -> bool:
+    return any(m[0].isalpha() for m in LETTER.finditer(text))
+
+
 def windows(text: str) -> np.ndarray:
     """The text's UTF-8 bytes, A-Z in lower case, in rows of ``WINDOW``; zeros fill the last row."""
     raw = text.encode(errors="replace").lower()
@@ -115,8 +120,8 @@ def _softmax(z: np.ndarray) -> np.ndarray:
 def train(labelled: DataFrame, texts_per_language: int = 1000, windows_per_text: int = 4) -> ByteNetwork:
     """A network trained on ``labelled(text, lang)``; rows without text or language are left out.
 
-    The sample is bounded: about ``texts_per_language`` texts of each language, drawn by a hash of the
-    text, and of each text ``windows_per_text`` stretches spread over its whole length. It is the only part
+    The sample is bounded: about ``texts_per_language`` texts of each language, drawn by a hash of
+    text and row, so that repeated texts don't come together, and of each text ``windows_per_text`` stretches spread over its whole length. It is the only part
     that reaches the driver. Without any labelled text the network knows no language.
     """
     labelled = labelled.where("text is not null and lang is not null")
@@ -125,11 +130,11 @@ def train(labelled: DataFrame, texts_per_language: int = 1000, windows_per_text:
     if not languages:
         return ByteNetwork.new([])
     share = F.create_map(*(F.lit(v) for lang in languages for v in (lang, min(1.0, texts_per_language / counts[lang]))))
-    drawn = labelled.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    drawn = labelled.where(F.pmod(F.xxhash64("text", F.monotonically_increasing_id()), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
     starts = F.transform(F.sequence(F.lit(0), F.lit(windows_per_text - 1)), lambda i: (i * F.length("text") / windows_per_text).cast("int") + 1)
     pieces = F.array_distinct(F.transform(starts, lambda at: F.substring(F.col("text"), at, F.lit(WINDOW))))
     number = {lang: i for i, lang in enumerate(languages)}
-    sample = [(windows(p)[:1], number[lang]) for lang, texts in drawn.select("lang", pieces).toLocalIterator() for p in texts if LETTER.search(p)]
+    sample = [(windows(p)[:1], number[lang]) for lang, texts in drawn.select("lang", pieces).toLocalIterator() for p in texts if has_letter(p)]
     if not sample:
         return ByteNetwork.new([])
     return ByteNetwork.new(languages).fit(np.concatenate([w for w, _ in sample]), np.array([i for _, i in sample]))
@@ -144,7 +149,7 @@ def language(text: Column, network: ByteNetwork) -> Column:
         for texts in series:
             langs, scores = [], []
             for t in texts:
-                if t is None or not network.languages or not LETTER.search(t):
+                if t is None or not network.languages or not has_letter(t):
                     langs.append(UNDETERMINED)
                     scores.append(0.0)
                     continue
