@@ -1,4 +1,4 @@
-"""Removing lines that many documents share, without moving the text.
+"""Removing lines that many documents share. They are found without moving the text.
 
 Only hashes of the lines are sorted, by key, then document, then position, and range-partitioned in that
 order, so that a very common line spreads over several partitions. Each partition streams through its
@@ -30,8 +30,8 @@ SCHEMA = "hi long, lo long, doc long, row long, position long, n_lines long"
 
 
 def _identity(doc_id: str, text: str) -> list[Column]:
-    """Two numbers that tell documents apart; rows equal in id and text are one document."""
-    return [F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63))).alias("doc"), F.xxhash64(F.col(doc_id), F.col(text)).alias("row")]
+    """Two numbers that tell documents apart; rows equal in id and text are one document. Rows without an id come last."""
+    return [F.coalesce(F.col(doc_id).cast("long"), F.lit((1 << 63) - 1)).alias("doc"), F.xxhash64(F.col(doc_id), F.col(text)).alias("row")]
 
 
 def _lines(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from mapwrangle.llm.components import connected_components
+from mapwrangle.operators.components import connected_components
 from mapwrangle.llm.line_dedup import drop_repeated_lines
 from mapwrangle.llm.simhash import links, near_duplicates
 
@@ -73,7 +73,7 @@ def test_long_chains_and_no_links(spark):
 @pytest.mark.parametrize("min_docs, keep_first", [(10, False), (2, True), (1, False), (3, True)])
 def test_lines_match_brute_force(docs, texts, min_docs, keep_first):
     key = lambda line: line.strip(WHITE_SPACE).translate(LOWER)
-    order = sorted(set(texts), key=lambda r: -(1 << 63) if r[0] is None else r[0])
+    order = sorted(set(texts), key=lambda r: (1 << 63) - 1 if r[0] is None else r[0])
     counts = Counter(k for r in order for k in {key(line) for line in (r[1] or "").split("\n")} if k)
     expected, seen = {}, set()
     for r in order:
