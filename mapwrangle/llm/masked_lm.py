@@ -4,7 +4,8 @@ A small network predicts every word from the two words on each side. A document'
 log-probabilities that its words get this way. The network knows the most frequent words of the whole corpus
 by themselves; each of the others belongs to one of a fixed number of groups. A word's probability is that of
 its group times the word's share of the group's occurrences. The counts of all words are a table that grows
-with the corpus, and documents get the shares by a join.
+with the corpus, and documents get the shares by a join, except for those of a fixed number of words, the most
+frequent ones, which every task has at hand.
 
 Training takes the whole corpus once, in rounds: in each, every partition trains a copy on its share of the
 documents with numpy, and the copies are averaged. Sums of copies are formed on the executors first.
@@ -35,6 +36,7 @@ COMMON = GROUPS * GROUPS - RARE - 1
 SIZE = 16
 COUNTED = 200_000
 SCORED = 1000  # texts scored at a time
+NEAR = 200_000  # words whose shares are at hand when texts are scored; the others' come by the join
 
 
 class Vocabulary(dict):
@@ -154,12 +156,12 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
 
 
 def log_shares(counts: DataFrame, known: Vocabulary) -> DataFrame:
-    """``(word, log_share)`` for every word of ``counts(word, n)`` that is not in ``known``: the logarithm of
+    """``(word, log_share, n)`` for every word of ``counts(word, n)`` that is not in ``known``: the logarithm of
     its share of the occurrences of its group."""
     common = counts.sparkSession.createDataFrame([(w,) for w in known], "word binary")
     rare = counts.join(F.broadcast(common), "word", "left_anti").withColumn("group", F.crc32("word") % RARE)
     totals = rare.groupBy("group").agg(F.sum("n").alias("total"))
-    return rare.join(F.broadcast(totals), "group").select("word", F.log(F.col("n") / F.col("total")).alias("log_share"))
+    return rare.join(F.broadcast(totals), "group").select("word", F.log(F.col("n") / F.col("total")).alias("log_share"), "n")
 
 
 def train(texts: DataFrame, known: Vocabulary, rounds: int = 4) -> WindowNetwork:
@@ -208,6 +210,9 @@ def score_documents(docs: DataFrame, rounds: int = 4) -> DataFrame:
     share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(rounds)).alias("share")
     network = train(texts.where("text is not null").select("text", share), known, rounds)
 
+    shares = stored(log_shares(counts, known), "shares")
+    near = {bytes(r.word): r.log_share for r in shares.orderBy(F.desc("n"), "word").limit(NEAR).toLocalIterator()}
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, len(batch), SCORED):
@@ -216,8 +221,10 @@ def score_documents(docs: DataFrame, rounds: int = 4) -> DataFrame:
                 row, n_words = known.numbers(found)
                 ends = np.r_[0, np.cumsum(n_words)]
                 total = np.r_[0, np.cumsum(network.log_probabilities(row, _places(n_words)))]
-                rare = [Counter(w for w in f if w not in known) for f in found]
-                columns = [part.column(0), pa.array(n_words), pa.array(total[ends[1:]] - total[ends[:-1]])]
+                rest = [[w for w in f if w not in known] for f in found]
+                at_hand = np.array([sum(near.get(w, 0.0) for w in r) for r in rest])
+                rare = [Counter(w for w in r if w not in near) for r in rest]
+                columns = [part.column(0), pa.array(n_words), pa.array(total[ends[1:]] - total[ends[:-1]] + at_hand)]
                 columns += [pa.array([list(r) for r in rare], pa.list_(pa.binary())), pa.array([list(r.values()) for r in rare], pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "by_group", "words", "times"])
 
@@ -225,7 +232,7 @@ def score_documents(docs: DataFrame, rounds: int = 4) -> DataFrame:
     # Stored with their numbers, so that these stay the same when a task runs again.
     scored = stored(texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scored")
     rare = scored.select("row", F.explode(F.arrays_zip("words", "times")).alias("w")).select("row", "w.words", "w.times").withColumnRenamed("words", "word")
-    within = rare.join(log_shares(counts, known), "word").groupBy("row").agg(F.sum(F.col("times") * F.col("log_share")).alias("within"))
+    within = rare.join(shares, "word").groupBy("row").agg(F.sum(F.col("times") * F.col("log_share")).alias("within"))
     whole = scored.select("row", "doc_id", "n_tokens", "by_group").join(within, "row", "left")
     whole = whole.select("doc_id", "n_tokens", (F.col("by_group") + F.coalesce("within", F.lit(0.0))).alias("log_likelihood"))
     return whole.withColumn("mean_log_likelihood", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))
