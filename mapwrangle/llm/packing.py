@@ -21,7 +21,6 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 from tokenizers import Tokenizer
 
 from mapwrangle.llm.storage import stored
@@ -207,7 +206,8 @@ def pack(docs: DataFrame, vocabulary: str | None = None, capacity: int = 2048, e
 
     ``vocabulary`` is a file of byte-level BPE ranks, by default ``byte_bpe_50k.tiktoken`` in the folder that
     TOKENIZER_DIR names. Sequences hold at most ``capacity`` tokens without gaps. Repeated rows and equal
-    ids are packed as documents of their own. ``with_ids`` adds the pieces' token ids as arrays, ``ids``.
+    ids are packed as documents of their own. ``with_ids`` adds the pieces' token ids, ``ids``, as
+    little-endian 32-bit numbers.
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     # Stored with keys, so that these stay the same when a task runs again.
@@ -225,17 +225,9 @@ def pack(docs: DataFrame, vocabulary: str | None = None, capacity: int = 2048, e
         moved = elite.select(F.pmod(F.col("island") + 1, F.lit(islands)).alias("island"), "rank", "pattern")
         packed = packed.groupBy("island").cogroup(moved.groupBy("island")).applyInPandas(partial(_next_epoch, capacity=capacity), PACKED)
     if with_ids:
-        packed = packed.join(whole.select("key", _numbers("ids").alias("ids")), "key")
+        packed = packed.join(whole.select("key", "ids"), "key")
     return packed.drop("key").withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
-@F.arrow_udf(ArrayType(IntegerType()))
-def _numbers(ids: pa.Array) -> pa.Array:
-    """Arrays of the 32-bit numbers that each value holds."""
-    ends = np.r_[0, np.cumsum([len(v.as_buffer()) // 4 for v in ids], dtype=np.int32)].astype(np.int32)
-    joined = b"".join(v.as_buffer() for v in ids)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(joined, "<i4")))
-
-
 def _next_epoch(pieces: pd.DataFrame, patterns: pd.DataFrame, capacity: int) -> pd.DataFrame:
     return _epoch(pieces, patterns, capacity) if len(pieces) else pieces

@@ -72,8 +72,8 @@ def test_texts_without_words_or_without_blanks(spark):
     rows = pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), with_ids=True).orderBy("doc_id", "piece").collect()
     for i, text in enumerate(texts):
         pieces = [r for r in rows if r.doc_id == i]
-        assert [t for r in pieces for t in r.ids] == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
-        assert all(len(r.ids) == r.length and zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32 for r in pieces)
+        assert np.frombuffer(b"".join(r.ids for r in pieces), "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+        assert all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in pieces)
 
 
 def test_evolution_never_loses_items_and_helps():

@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -29,7 +30,7 @@ def _packed(spark, folder, rows):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     tokenizer, texts = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), {}
     for r in corpus_pipeline.run(spark, str(folder)).orderBy("doc_id", "piece").collect():
-        texts.setdefault(r.doc_id, []).extend(r.ids)
+        texts.setdefault(r.doc_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
     assert all(ids[-1] == 0 for ids in texts.values())
     return {i: tokenizer.decode(ids[:-1]) for i, ids in texts.items()}
 
