@@ -18,6 +18,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -40,10 +41,13 @@ NEAR = 200_000  # words whose shares are at hand when texts are scored; the othe
 
 
 class Vocabulary(dict):
-    """Word numbers; a word that isn't listed gets one of the last ``RARE``."""
+    """Word numbers; a word that isn't listed gets one of the last ``RARE``. The first ones met are remembered."""
 
     def __missing__(self, word: bytes) -> int:
-        return 1 + COMMON + zlib.crc32(word) % RARE
+        number = 1 + COMMON + zlib.crc32(word) % RARE
+        if len(self) < NEAR:
+            self[word] = number
+        return number
 
     def numbers(self, found: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
         """The word numbers of texts, given as words, in one row with ends between them, and each text's word count."""
@@ -220,8 +224,10 @@ def score_documents(docs: DataFrame, rounds: int = 4) -> DataFrame:
                 found = [words(t) for t in part.column(1).to_pylist()]
                 row, n_words = known.numbers(found)
                 ends = np.r_[0, np.cumsum(n_words)]
-                total = np.r_[0, np.cumsum(network.log_probabilities(row, _places(n_words)))]
-                rest = [[w for w in f if w not in known] for f in found]
+                places = _places(n_words)
+                total = np.r_[0, np.cumsum(network.log_probabilities(row, places))]
+                unlisted = (row[places] > COMMON).tolist()
+                rest = [list(compress(f, unlisted[a:b])) for f, a, b in zip(found, ends, ends[1:])]
                 at_hand = np.array([sum(near.get(w, 0.0) for w in r) for r in rest])
                 rare = [Counter(w for w in r if w not in near) for r in rest]
                 columns = [part.column(0), pa.array(n_words), pa.array(total[ends[1:]] - total[ends[:-1]] + at_hand)]
