@@ -12,9 +12,9 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mapwrangle.plans import cleaning, jobs, names, quality, reports, shaping, streams, xml
+from mapwrangle.plans import areas, cleaning, jobs, names, network, quality, reports, shaping, streams, updates, xml
 
-MODULES = (cleaning, shaping, quality, reports, xml, names, jobs, streams)
+MODULES = (cleaning, shaping, quality, reports, xml, names, network, areas, jobs, updates, streams)
 
 
 def available_jobs() -> dict:

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from mapwrangle import schemas
 from mapwrangle.operators import quality, reports
+from mapwrangle.operators.relations import shape_relations
 from mapwrangle.operators.shaping import shape_all, shape_node_tags
 from mapwrangle.plans import reports as report_sql
 from mapwrangle.plans import shaping as shaping_sql
 from mapwrangle.plans import sqltext as sql
 from mapwrangle.sources import catalog, csv, osmfiles, tables, xml
-from mapwrangle.sources.raw import read_extract_files, read_nodes, read_ways
+from mapwrangle.sources.raw import read_extract_files, read_nodes, read_relations, read_ways
 from mapwrangle.workspace import job_dir, staging_dir
 
 
@@ -150,6 +151,14 @@ def elements_to_tables(spark: SparkSession, folder: str) -> DataFrame:
     return _written_counts(spark, out)
 
 
+def relations_to_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw relations to the tables ``relation``, ``relation_tags`` and ``relation_members``; returns the members,
+    with those marked that the map lacks."""
+    out = job_dir(spark, "relations_to_tables", folder)
+    tables.write_tables(shape_relations(read_relations(spark, folder), read_nodes(spark, folder), read_ways(spark, folder)), out, REPLACE)
+    return tables.read_tables(spark, out, ["relation_members"])["relation_members"]
+
+
 def xml_extract_to_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Raw XML extract files to the five stored tables, malformed files set aside and counted."""
     out = job_dir(spark, "xml_extract_to_tables", folder)

@@ -101,6 +101,19 @@ TABLES = {
 }
 TABLE_NAMES = list(TABLES)
 
+# Relations are stored beside the five tables, with one row per entry of their member lists.
+RELATION_MEMBER = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("position", T.IntegerType()),
+        T.StructField("type", T.StringType()),
+        T.StructField("ref", T.LongType()),
+        T.StructField("role", T.StringType()),
+        T.StructField("found", T.BooleanType()),
+    ]
+)
+RELATION_TABLES = {"relation": WAY, "relation_tags": TAG_ROW, "relation_members": RELATION_MEMBER}
+
 # Join key each table is bucketed on when stored as a bucketed catalog table: element ids, and the
 # referenced node for way_nodes, so joins and aggregations on those keys need no shuffle.
 BUCKET_KEYS = {"node": "id", "node_tags": "id", "way": "id", "way_nodes": "node_id", "way_tags": "id"}

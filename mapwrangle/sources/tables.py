@@ -1,4 +1,4 @@
-"""The five tables as Parquet folders: write them, read them back, count them."""
+"""The stored tables as Parquet folders: write them, read them back, count them."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from mapwrangle import schemas
 
+SCHEMAS = schemas.TABLES | schemas.RELATION_TABLES
+
 
 def run_concurrently(actions: Iterable[Callable[[], None]], threads: int = 5) -> None:
     """Run independent Spark actions from a few driver threads, so that small jobs share the cluster
@@ -24,14 +26,14 @@ def write_tables(tables: dict[str, DataFrame], folder: str, mode: str = "errorif
     ``overwrite`` to replace earlier content or ``append`` to add to it. The writes are independent
     jobs and run concurrently."""
     def writer(name: str, df: DataFrame) -> Callable[[], None]:
-        cols = [f.name for f in schemas.TABLES[name].fields]
+        cols = [f.name for f in SCHEMAS[name].fields]
         return lambda: df.select(*cols).write.mode(mode).parquet(f"{folder.rstrip('/')}/{name}")
 
     run_concurrently(writer(n, df) for n, df in tables.items())
 
 
 def read_tables(spark: SparkSession, folder: str, names=schemas.TABLE_NAMES) -> dict[str, DataFrame]:
-    return {n: spark.read.schema(schemas.TABLES[n]).parquet(f"{folder.rstrip('/')}/{n}") for n in names}
+    return {n: spark.read.schema(SCHEMAS[n]).parquet(f"{folder.rstrip('/')}/{n}") for n in names}
 
 
 def row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:

@@ -21,7 +21,7 @@ from mapwrangle.functions.text import parse_long
 from mapwrangle.operators.shaping import shape_all
 from mapwrangle.sources import xml
 from mapwrangle.sources.tables import run_concurrently
-from mapwrangle.workspace import staging_dir
+from mapwrangle.workspace import file_system, staging_dir
 
 BATCH_COLUMN = "ingest_batch"
 OUTPUTS = (*schemas.TABLE_NAMES, "malformed_files")
@@ -104,9 +104,16 @@ def start_contributor_counts(files: DataFrame, target: str, checkpoint: str, ava
     """Keep the running per-uid counts under ``target``. Each micro-batch writes the complete result,
     taken from the checkpointed state, into its own ``ingest_batch=<id>`` folder; a replayed batch
     replaces only its own folder, so nothing is counted twice. :func:`read_contributor_counts` reads
-    the newest complete result."""
+    the newest complete result. Of the results that this stream wrote, the last two stay: the newest, and
+    the one that readers may still have open."""
+    written: list[int] = []
+
     def write(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{target}/{BATCH_COLUMN}={batch_id}")
+        written.append(batch_id)
+        while len(written) > 2:
+            fs, make = file_system(df.sparkSession, target)
+            fs.delete(make(f"{target}/{BATCH_COLUMN}={written.pop(0)}"), True)
 
     writer = contributor_counts(files).writeStream.outputMode("complete").foreachBatch(write)
     writer = writer.option("checkpointLocation", checkpoint)

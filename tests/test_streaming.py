@@ -82,3 +82,15 @@ def test_contributor_counts_survive_a_restart(spark, landing):
         .withColumn("total", F.col("nodes") + F.col("ways"))
     )
     assert rows_of(got.select("uid", "nodes", "ways", "total")) == rows_of(expected)
+
+
+def test_older_contributor_counts_are_removed(spark, landing):
+    root, files = landing
+    for i in range(4):
+        _land(f"{root}/landing", files[i::4], f"part-{i}.parquet")
+    stream = ingest.read_landing_files(spark, f"{root}/landing", files_per_batch=1)
+    ingest.start_contributor_counts(stream, f"{root}/counts", f"{root}/checkpoint").awaitTermination()
+    kept = {f for f in os.listdir(f"{root}/counts") if f.startswith(ingest.BATCH_COLUMN)}
+    assert len(kept) == 2 and f"{ingest.BATCH_COLUMN}=0" not in kept
+    whole = ingest.contributor_counts(read_extract_files(spark, data_dir("sf0.01")))
+    assert rows_of(ingest.read_contributor_counts(spark, f"{root}/counts")) == rows_of(whole)
