@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mapwrangle.llm.storage import stored
+
 #: A-Z in lower case; any other ASCII character but a-z and 0-9 parts words.
 NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
 WORD = re.compile("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
@@ -32,6 +34,7 @@ def words(text: bytes | None) -> list[bytes]:
 def _blocks(benchmark: DataFrame, width: int) -> Iterator[dict[tuple, set]]:
     """The items' windows with the ids of their items, in blocks of bounded size."""
     block: dict[tuple, set] = {}
+    full = False
     for item_id, text in benchmark.select("item_id", F.col("text").cast("binary")).toLocalIterator():
         w = words(bytes(text or b""))
         for i in range(max(1, len(w) - width + 1) if w else 0):
@@ -41,7 +44,9 @@ def _blocks(benchmark: DataFrame, width: int) -> Iterator[dict[tuple, set]]:
         if len(block) >= BLOCK_WINDOWS:
             yield block
             block = {}
-    yield block  # an empty one too: words are counted in any case
+            full = True
+    if block or not full:  # words are counted in any case
+        yield block
 
 
 def _scanner(block: dict[tuple, set], kind: str):
@@ -90,7 +95,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     kind = benchmark.schema["item_id"].dataType.simpleString()
     found = F.struct(F.lit(0).cast("long").alias("n_words"), F.array().cast(f"array<{SPAN}>").alias("spans"), F.array().cast(f"array<{kind}>").alias("items"))
     rows = docs.select(F.struct("*").alias("doc"), F.col(text).cast("binary").alias("text"), found.alias("found"))
-    for block in _blocks(benchmark, width):
+    for number, block in enumerate(_blocks(benchmark, width)):
+        if number:  # no task holds two automata at once
+            rows = stored(rows, "passages")
         rows = rows.withColumn("found", _scanner(block, kind)("text", "found"))
     n_hit = F.aggregate("found.spans", F.lit(0).cast("long"), lambda n, s: n + s["last_word"] - s["first_word"] + 1)
     return rows.select("doc", "found.n_words", n_hit.alias("n_hit"), "found.spans", "found.items")

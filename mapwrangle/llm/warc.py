@@ -29,6 +29,9 @@ MANIFEST = "manifest.json"
 DATE = "1970-01-01T00:00:00Z"
 #: Counted for a revisit record, which holds headers only.
 REVISIT_BYTES = 400
+#: A revisit's payload still travels to its archive's task, so an archive also ends once this many times its
+#: bytes have been moved there.
+MOVED = 8
 #: The writer ends every record with this byte. A gzip member ends with the high byte of its length, which
 #: is zero below 16 MiB; longer records are followed by an empty member.
 LAST = b"\0"
@@ -80,13 +83,16 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _first_pages(sizes: DataFrame, max_bytes: int) -> list[int]:
-    """The first page of each archive but the first, from running totals of ``sizes(page_id, size)``."""
+    """The first page of each archive but the first, from running totals of ``sizes(page_id, size, moved)``."""
     parts = stored(sizes.repartitionByRange("page_id").withColumn("part", F.spark_partition_id()), "sizes")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.groupBy("part").agg(F.sum("size").alias("size")).select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
-    running = F.sum("size").over(Window.partitionBy("part").orderBy("page_id")) - F.col("size") + F.col("offset")
-    archive = F.floor(running / max_bytes).alias("archive")
-    return [r[1] for r in parts.join(offsets, "part").select("page_id", archive).groupBy("archive").agg(F.min("page_id")).orderBy("archive").collect()][1:]
+    totals = parts.groupBy("part").agg(F.sum("size").alias("size"), F.sum("moved").alias("moved"))
+    offsets = totals.select("part", *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("size", "moved")))
+    within = Window.partitionBy("part").orderBy("page_id")
+    running = lambda c: F.sum(c).over(within) - F.col(c) + F.col(f"{c}_before")
+    archive = F.floor(running("size") / max_bytes).alias("written"), F.floor(running("moved") / (MOVED * max_bytes)).alias("moved")
+    firsts = parts.join(offsets, "part").select("page_id", *archive).groupBy("written", "moved").agg(F.min("page_id").alias("first"))
+    return [r[0] for r in firsts.select("first").distinct().orderBy("first").collect()][1:]
 
 
 def write_archives(pages: DataFrame, path: str, max_bytes: int = 64 << 20, min_revisit_bytes: int = 0) -> None:
@@ -103,7 +109,7 @@ def write_archives(pages: DataFrame, path: str, max_bytes: int = 64 << 20, min_r
     same = measured.where((F.col("n_bytes") >= min_revisit_bytes) & F.col("page_id").isNotNull())
     latest = same.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
     revisits = stored(same.join(latest, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct(), "revisits")
-    sizes = measured.join(revisits, ["page_id", "digest"], "left").select("page_id", F.when(F.col("refers_to").isNull(), F.col("size")).otherwise(REVISIT_BYTES).alias("size"))
+    sizes = measured.join(revisits, ["page_id", "digest"], "left").select("page_id", F.when(F.col("refers_to").isNull(), F.col("size")).otherwise(REVISIT_BYTES).alias("size"), F.col("size").alias("moved"))
     firsts = np.array(_first_pages(sizes.where("page_id is not null"), max_bytes), np.int64)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +132,7 @@ def write_archives(pages: DataFrame, path: str, max_bytes: int = 64 << 20, min_r
 
     # The revisits travel as rows of their own, so that the records move only once.
     both = rows.mapInArrow(build, "page_id long, digest string, url string, n_bytes long, record binary").unionByName(revisits, allowMissingColumns=True)
-    both = both.withColumn("archive", archive(F.coalesce("page_id", F.lit(-(1 << 63))))).repartition("archive")
+    both = both.withColumn("archive", archive(F.coalesce("page_id", F.lit(-(1 << 63))))).repartitionById(len(firsts) + 1, "archive")
     page = Window.partitionBy("archive", "page_id", "digest")
     marked = both.withColumn("refers_to", F.max("refers_to").over(page)).where("record is not null")
     final = F.when(F.col("refers_to").isNull(), F.col("record")).otherwise(revisit(*(F.when(F.col("refers_to").isNotNull(), F.col(c)).alias(c) for c in ("page_id", "url", "digest", "n_bytes", "refers_to"))))
