@@ -28,13 +28,12 @@ OUTPUTS = (*schemas.TABLE_NAMES, "malformed_files")
 
 
 def read_landing_files(spark: SparkSession, folder: str, pattern: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Stream of extract files landing in ``folder`` (optionally only names matching ``pattern``)."""
+    """Stream of extract files landing in ``folder`` (optionally only names matching ``pattern``, be they files or
+    folders of files, as Spark writes tables)."""
     reader = spark.readStream.schema(schemas.EXTRACT_FILES)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}" if pattern else folder)
 
 
 def _write_batch(batch: DataFrame, batch_id: int, target: str) -> None:
@@ -122,8 +121,11 @@ def start_contributor_counts(files: DataFrame, target: str, checkpoint: str, ava
 
 
 def read_contributor_counts(spark: SparkSession, target: str) -> DataFrame:
-    """The newest complete per-uid counts written by :func:`start_contributor_counts`."""
+    """The newest complete per-uid counts written by :func:`start_contributor_counts`; none before anything landed."""
     schema = "uid bigint, nodes bigint, ways bigint, total bigint"
+    fs, make = file_system(spark, target)
+    if not fs.exists(make(target)):
+        return spark.createDataFrame([], schema)
     batches = spark.read.option("basePath", target).schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(f"{target}/{BATCH_COLUMN}=*")
     newest = batches.agg(F.max(BATCH_COLUMN).alias("newest"))
     return batches.join(F.broadcast(newest), batches[BATCH_COLUMN] == newest["newest"]).select("uid", "nodes", "ways", "total")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mapwrangle.functions.text import parse_long
 from mapwrangle.operators.shaping import shape_all
+from mapwrangle.plans import streams
 from mapwrangle.sources import xml
 from mapwrangle.sources.raw import read_extract_files
 from mapwrangle.streaming import ingest
@@ -94,3 +95,19 @@ def test_older_contributor_counts_are_removed(spark, landing):
     assert len(kept) == 2 and f"{ingest.BATCH_COLUMN}=0" not in kept
     whole = ingest.contributor_counts(read_extract_files(spark, data_dir("sf0.01")))
     assert rows_of(ingest.read_contributor_counts(spark, f"{root}/counts")) == rows_of(whole)
+
+
+def test_a_table_landed_as_a_folder_of_files_is_read(spark, landing):
+    root, files = landing
+    os.makedirs(f"{root}/landing/osm_extract_files.parquet")
+    for i in range(2):
+        _land(f"{root}/landing/osm_extract_files.parquet", files[i::2], f"part-{i}.parquet")
+    whole = read_extract_files(spark, f"{root}/landing")
+    assert rows_of(streams.streaming_contributor_counts(spark, f"{root}/landing")) == rows_of(ingest.contributor_counts(whole))
+    held = {r.table_name: r.num for r in streams.incremental_extract_ingest(spark, f"{root}/landing").collect()}
+    assert {name: held[name] for name in _batch_tables(spark)} == {name: df.count() for name, df in _batch_tables(spark).items()}
+
+
+def test_nothing_landed_gives_no_counts(spark, landing):
+    root, _ = landing
+    assert streams.streaming_contributor_counts(spark, f"{root}/landing").collect() == []
