@@ -45,10 +45,10 @@ class MalformedFileError(ValueError):
 
 
 def stage_extract_files(files: DataFrame, staging: str) -> DataFrame:
-    """Parse every extract file once and keep the parsed elements as a Parquet table in the new folder
+    """Parse every extract file once and keep the parsed elements, one a row, as a Parquet table in the new folder
     ``staging``, so the five tables are shaped from it without parsing any document again and without the
     lineage back to the raw documents."""
-    xml.parse_documents(files, ("node", "way")).write.parquet(staging)
+    xml.by_element(xml.parse_documents(files, ("node", "way"))).write.parquet(staging)
     return files.sparkSession.read.parquet(staging)
 
 

@@ -43,7 +43,7 @@ def _write_batch(batch: DataFrame, batch_id: int, target: str) -> None:
         return lambda: df.write.mode("overwrite").parquet(f"{target}/{name}/{BATCH_COLUMN}={batch_id}")
 
     with staging_dir(spark, target) as staging:
-        xml.parse_documents(batch, ("node", "way")).write.parquet(staging)
+        xml.by_element(xml.parse_documents(batch, ("node", "way"))).write.parquet(staging)
         parsed = spark.read.parquet(staging)
         outputs = shape_all(xml.scan_nodes(parsed), xml.scan_ways(parsed)) | {"malformed_files": xml.malformed_files(parsed)}
         run_concurrently(writer(n, df) for n, df in outputs.items())

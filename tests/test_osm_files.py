@@ -128,3 +128,13 @@ def test_strict_load_of_a_file_fails_on_an_invalid_element(spark, tmp_path):
     assert {r.table_name: r.num for r in found.collect()} == {
         "node": 1, "node_tags": 0, "way": 0, "way_nodes": 0, "way_tags": 0, "rejected_node": 1, "rejected_way": 0,
     }
+
+
+def test_staged_documents_have_one_element_a_row(spark, tmp_path):
+    text = "<osm><node id='1'/><node id='2'><tag k='a' v='b'/></node><way id='3'><nd ref='1'/></way></osm>"
+    rows = [(1, "a.osm", text), (2, "b.osm", "<osm>"), (3, "c.osm", "<osm></osm>")]
+    staged = jobs.stage_extract_files(spark.createDataFrame(rows, "file_id long, file_name string, content string"), f"{tmp_path}/staged")
+    held = staged.selectExpr("file_id", "coalesce(size(node), 0)", "coalesce(size(way), 0)", "place", "malformed").collect()
+    assert sorted(map(tuple, held), key=str) == [(1, 0, 1, 0, False), (1, 1, 0, 0, False), (1, 1, 0, 1, False), (2, 0, 0, None, True)]
+    assert [tuple(r) for r in xml.malformed_files(staged).collect()] == [(2, "b.osm")]
+    assert {(r.place, r.id) for r in xml.elements_of(staged, "node", "place").collect()} == {(0, "1"), (1, "2")}
