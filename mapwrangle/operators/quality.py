@@ -7,11 +7,14 @@ aggregate per task so that a repeated id never travels as many rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapwrangle.functions.text import is_float_text, is_integer_text, trim_text
 from mapwrangle.operators.shaping import shape_nodes
+from mapwrangle.operators.tasks import SHARES, tasks_for
 
 INTEGER_FIELDS = ("id", "uid", "changeset")
 FLOAT_FIELDS = ("lat", "lon")
@@ -193,20 +196,21 @@ FOREIGN_KEYS = (
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Child values with no parent row: ``ref, id, num`` (child rows holding the value).
 
-    Child values are counted per id and parent ids deduplicated before the anti-join, so both sides
-    of its shuffle carry one row per id, however often an id repeats.
+    Parents and the values that refer to them are counted together by id, without a join. An id that repeats
+    very often is counted in shares first.
     """
-    out = None
-    for ref, child, column, parent in FOREIGN_KEYS:
-        counts = (
-            tables[child].where(F.col(column).isNotNull())
-            .groupBy(F.col(column).alias("id")).agg(F.count(F.lit(1)).alias("num"))
-        )
-        parents = tables[parent].where(F.col("id").isNotNull()).select("id").distinct()
-        orphans = counts.join(parents, "id", "left_anti")
-        part = orphans.select(F.lit(ref).alias("ref"), "id", "num")
-        out = part if out is None else out.unionByName(part)
-    return out
+    parent_rows = {p: tables[p].select(F.lit(p).alias("parent"), "id", F.lit(None).cast("string").alias("ref")) for *_, p in FOREIGN_KEYS}
+    child_rows = [tables[child].select(F.lit(p).alias("parent"), F.col(column).alias("id"), F.lit(ref).alias("ref")) for ref, child, column, p in FOREIGN_KEYS]
+    rows = reduce(DataFrame.unionByName, [*parent_rows.values(), *child_rows]).where("id is not null")
+    tasks = tasks_for(rows)
+    shares = rows.withColumn("share", F.pmod(F.spark_partition_id(), F.lit(SHARES))).repartition(tasks, "id", "share")
+    refs = [ref for ref, *_ in FOREIGN_KEYS]
+    counted = shares.groupBy("parent", "id", "share").agg(
+        F.count_if(F.col("ref").isNull()).alias("parents"), *(F.count_if(F.col("ref") == ref).alias(f"n{i}") for i, ref in enumerate(refs))
+    )
+    whole = counted.repartition(tasks, "id").groupBy("parent", "id").agg(F.sum("parents").alias("parents"), *(F.sum(f"n{i}").alias(f"n{i}") for i in range(len(refs))))
+    found = F.array(*(F.struct(F.lit(ref).alias("ref"), F.col(f"n{i}").alias("num")) for i, ref in enumerate(refs)))
+    return whole.where("parents = 0").select("id", F.explode(found).alias("e")).where("e.num > 0").select("e.ref", "id", "e.num")
 
 
 def duplicate_element_rows(raw_nodes: DataFrame, raw_ways: DataFrame) -> DataFrame:
