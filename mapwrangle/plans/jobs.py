@@ -190,9 +190,9 @@ def validated_elements_to_tables(spark: SparkSession, folder: str) -> DataFrame:
     return _written_counts(spark, out, rejected)
 
 
-def _export(spark: SparkSession, folder: str, job: str) -> tuple[str, dict[str, int]]:
+def _export(spark: SparkSession, folder: str, job: str, compression: str = "none") -> tuple[str, dict[str, int]]:
     out = f"{job_dir(spark, job, folder)}/csv"
-    return out, csv.export_tables(shape_all(read_nodes(spark, folder), read_ways(spark, folder)), out, REPLACE)
+    return out, csv.export_tables(shape_all(read_nodes(spark, folder), read_ways(spark, folder)), out, REPLACE, compression)
 
 
 def csv_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,7 +232,7 @@ def load_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def reload_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The load run twice in replace mode: the tables hold exactly one load's rows."""
-    csv_folder, _ = _export(spark, folder, "reload_tables")
+    csv_folder, _ = _export(spark, folder, "reload_tables", "gzip")
     database = _fresh_database(spark, "reload_tables")
     catalog.load_tables(spark, csv_folder, database, replace=True, buckets=_buckets(spark))
     catalog.load_tables(spark, csv_folder, database, replace=True, buckets=_buckets(spark))

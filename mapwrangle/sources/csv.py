@@ -38,22 +38,23 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, schema: T.StructType, mode: str = "errorifexists") -> int:
+def write_csv(df: DataFrame, path: str, schema: T.StructType, mode: str = "errorifexists", compression: str = "none") -> int:
     """Write one table as CSV with a header, in the table's column order, and return how many records
-    were written; ``mode="overwrite"`` replaces older output."""
+    were written; ``mode="overwrite"`` replaces older output. Files with a ``compression`` such as ``gzip`` are read
+    back like plain ones."""
     written = Observation()
     rows = df.select(*[f.name for f in schema.fields]).observe(written, F.count(F.lit(1)).alias("num"))
-    rows.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+    rows.write.mode(mode).options(**WRITE_OPTIONS, compression=compression).csv(path)
     return written.get["num"]
 
 
-def export_tables(tables: dict[str, DataFrame], folder: str, mode: str = "errorifexists") -> dict[str, int]:
+def export_tables(tables: dict[str, DataFrame], folder: str, mode: str = "errorifexists", compression: str = "none") -> dict[str, int]:
     """Write each of the five tables to ``<folder>/<name>``, the writes running concurrently; returns the
     records written, by table."""
     counts: dict[str, int] = {}
 
     def writer(name: str, df: DataFrame):
-        return lambda: counts.__setitem__(name, write_csv(df, f"{folder.rstrip('/')}/{name}", schemas.TABLES[name], mode))
+        return lambda: counts.__setitem__(name, write_csv(df, f"{folder.rstrip('/')}/{name}", schemas.TABLES[name], mode, compression))
 
     run_concurrently(writer(n, df) for n, df in tables.items())
     return {n: counts[n] for n in tables}

@@ -159,3 +159,10 @@ def test_resuming_jobs_find_their_folder_again(spark):
         assert workspace.resumable_dir(spark, "job", "/in").startswith(before)
     assert workspace.resumable_dir(spark, "job", "/in") == workspace.resumable_dir(spark, "job", "/in/")
     assert workspace.resumable_dir(spark, "job", "/in") != workspace.resumable_dir(spark, "job", "/other")
+
+
+def test_reload_reads_compressed_csv(spark, shaped):
+    held = {r.table_name: r.num for r in jobs.reload_tables(spark, data_dir("odd")).collect()}
+    assert held == {name: df.count() for name, df in shaped.items()}
+    names = spark.read.format("binaryFile").load(f"{workspace.job_dir(spark, 'reload_tables', data_dir('odd'))}/csv/*").select("path").collect()
+    assert names and all(r.path.endswith(".csv.gz") for r in names)
